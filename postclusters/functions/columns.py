@@ -8,7 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer field of a dump line: optional sign, then ASCII digits only.
-INT64_PATTERN = r"^[+-]?[0-9]+$"
+# \z anchors at the very end: Java's $ would also accept a trailing line break.
+INT64_PATTERN = r"^[+-]?[0-9]+\z"
 INT32_RANGE = (-(2**31), 2**31 - 1)
 
 
