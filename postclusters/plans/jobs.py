@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postclusters.config import ClusterConfig
-from postclusters.operators import features, kmeans, quality, report, seeding, threads
+from postclusters.operators import approx, features, float_model, kmeans, quality, report, seeding, threads
 from postclusters.plans import clustering
 from postclusters.session import scratch_path
 from postclusters.sources import lines as dump
@@ -361,3 +361,37 @@ def clustering_study(spark: SparkSession, folder: str, expected: int | None = No
     config = config.with_(expected_vectors=expected)
     return clustering.clustering_study(vectors, config, output=scratch_path(spark, "study"),
                                        state_dir=scratch_path(spark, "study_state"))
+
+
+# --- approximate statistics and general models -----------------------------
+
+def approx_answered_questions_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    vectors, config = _vectors(spark, folder)
+    return approx.approx_answered_questions_by_language(vectors, config)
+
+
+def approx_high_score_quantiles_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    vectors, config = _vectors(spark, folder)
+    return approx.approx_high_score_quantiles_by_language(vectors, config)
+
+
+def approx_cluster_median_score(spark: SparkSession, folder: str, set_name: str = REPORT_SET) -> DataFrame:
+    vectors, config = _vectors(spark, folder)
+    return approx.approx_cluster_median_score(vectors, _stored(spark, folder, set_name), config)
+
+
+def approx_top_answered_questions(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_answered_questions(read_posts(spark, folder))
+
+
+def sampled_sse_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """SSE of every stored centroid set estimated from a 10 % sample of the vectors."""
+    vectors, config = _vectors(spark, folder)
+    sets = {name: _stored(spark, folder, name) for name in (ONE_STEP_SET, REPORT_SET)}
+    return approx.sampled_sse_estimate(vectors, sets, config)
+
+
+def kmeans_float_model(spark: SparkSession, folder: str) -> DataFrame:
+    """A standard floating-point k-means model of the question points (MLlib, k-means|| seeding)."""
+    vectors, config = _vectors(spark, folder)
+    return float_model.fit_float_kmeans(features.collapse_vectors(vectors), k=config.k, seed=config.seed)
