@@ -17,9 +17,11 @@ def job(name):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, small_dir, name):
-    df = job(name)(spark, small_dir)
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_job_matches_reference_sql(spark, request, tables, name):
+    folder = request.getfixturevalue(tables)
+    df = job(name)(spark, folder)
     got = normalize(df.collect())
-    rel = duck_for(small_dir).execute(reference_sql(name))
+    rel = duck_for(folder).execute(reference_sql(name))
     assert df.columns == [d[0] for d in rel.description]
     assert got == normalize(rel.fetchall())
