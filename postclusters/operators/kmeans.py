@@ -26,6 +26,7 @@ searches the K centroids of its own language.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
@@ -138,63 +139,63 @@ def _nearest_sql(candidates: str, x: str, y: str) -> str:
     )
 
 
-CANDIDATES_TYPE = "array<struct<centroid_id:bigint,cx:bigint,cy:bigint>>"
+CANDIDATES_TYPE = "map<string, array<struct<centroid_id:bigint,cx:bigint,cy:bigint>>>"
 
 Model = tuple[tuple, Sequence[Centroid]]
 
 
-def candidate_table(spark: SparkSession, models: Sequence[Model], key_fields: Sequence[tuple[str, str]],
-                    stats: dict, lang_spread: int) -> DataFrame | None:
-    """The centroids each point must search, one row per model and x: ``<keys>, x, cands``.
+def candidate_lookup(models: Sequence[Model], stats: dict, lang_spread: int) -> tuple[Column, list[tuple[str, bool]]]:
+    """The centroids each point must search, as one constant map, and each model's lookup key.
 
-    A model whose centroids allow the within-language search lists only the
-    centroids on that x; any other model lists all its centroids under every
-    x of the points. Returns None when the points hold too many x values to
-    enumerate. The table has at most models × languages rows, each a bounded
-    array, so it is broadcast to the points.
+    Keys are ``'<model>:<x>'`` for a model whose centroids allow the
+    within-language search (only that x's centroids are listed) and
+    ``'<model>:*'`` for one that needs the full search. The map is passed
+    as a single JSON text that Spark folds into a literal while planning,
+    so the centroids ride inside the plan with no extra job, and its size
+    is bounded by the models times their centroids.
     """
-    xs = stats["xs"]
-    if xs is None:
-        return None
-    rows = []
-    for key, cents in models:
-        cands = [(int(a), int(b), int(c)) for a, b, c in sorted(cents)]
-        if within_language(cands, stats, lang_spread):
-            groups: dict[int, list[Centroid]] = {}
-            for c in cands:
-                groups.setdefault(c[1], []).append(c)
-            rows.extend((*key, cx, group) for cx, group in groups.items())
-        else:
-            rows.extend((*key, x, cands) for x in xs)
-    fields = [f"{n} {t}" for n, t in key_fields] + ["x bigint", f"cands {CANDIDATES_TYPE}"]
-    return spark.createDataFrame(rows, ", ".join(fields))
+    entries: dict[str, list[dict]] = {}
+    keys: list[tuple[str, bool]] = []
+    for i, (_, cents) in enumerate(models):
+        cands = sorted((int(a), int(b), int(c)) for a, b, c in cents)
+        by_x = within_language(cands, stats, lang_spread)
+        for cid, cx, cy in cands:
+            slot = f"{i}:{cx}" if by_x else f"{i}:*"
+            entries.setdefault(slot, []).append({"centroid_id": cid, "cx": cx, "cy": cy})
+        keys.append((str(i), by_x))
+    return F.from_json(F.lit(json.dumps(entries, separators=(",", ":"))), CANDIDATES_TYPE), keys
 
 
 def assign_models(points: DataFrame, models: Sequence[Model], key_fields: Sequence[tuple[str, str]],
                   config: ClusterConfig, stats: dict | None = None) -> DataFrame:
     """Label every row of ``points`` under every model: adds ``<keys>, centroid_id, cx, cy, d2``.
 
-    Each point meets its candidate centroids through a broadcast join on x
-    and keeps the nearest with ``array_min``; the points are never shuffled.
+    Each point looks up its candidate centroids for each model and keeps the
+    nearest with ``array_min``, all inside one projection: the points are
+    neither joined nor shuffled.
     """
-    spark = points.sparkSession
     if stats is None:
         stats = point_stats(points, len(config.languages))
     keys = [n for n, _ in key_fields]
-    table = candidate_table(spark, models, key_fields, stats, config.lang_spread)
-    if table is None:
-        per_model = F.array(*[
-            F.struct(*[F.lit(v).cast(t).alias(n) for (n, t), v in zip(key_fields, key)],
-                     nearest_centroid(cents, "x", "y", False).alias("_n"))
-            for key, cents in models
-        ])
-        labelled = points.select(*points.columns, F.explode(per_model).alias("_m")).select(
-            *points.columns, *[F.col(f"_m.{n}").alias(n) for n in keys], F.col("_m._n").alias("_n")
-        )
-    else:
-        labelled = points.join(F.broadcast(table), "x").select(
-            *points.columns, *keys, F.expr(_nearest_sql("cands", "x", "y")).alias("_n")
+    lookup, model_keys = candidate_lookup(models, stats, config.lang_spread)
+    per_model = F.array(*[
+        F.struct(
+            *[F.lit(v).cast(t).alias(n) for (n, t), v in zip(key_fields, key)],
+            F.lit(mk).alias("_mk"),
+            F.lit(by_x).alias("_by_x"),
         )
+        for (key, _), (mk, by_x) in zip(models, model_keys)
+    ])
+    slot = F.concat(
+        F.col("_m._mk"), F.lit(":"),
+        F.when(F.col("_m._by_x"), F.col("x").cast("string")).otherwise(F.lit("*")),
+    )
+    labelled = (
+        points.select(*points.columns, F.explode(per_model).alias("_m"))
+        .select(*points.columns, *[F.col(f"_m.{n}").alias(n) for n in keys],
+                F.element_at(lookup, slot).alias("_cands"))
+        .select(*points.columns, *keys, F.expr(_nearest_sql("_cands", "x", "y")).alias("_n"))
+    )
     return labelled.select(*points.columns, *keys, "_n.centroid_id", "_n.cx", "_n.cy", "_n.d2")
 
 
