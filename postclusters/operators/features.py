@@ -79,8 +79,14 @@ def collapse_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def weighted_points(vectors: DataFrame) -> DataFrame:
-    """Collapsed points with lineage cut, for the many passes of a fit."""
-    return materialize(collapse_vectors(vectors))
+    """Collapsed points with lineage cut, for the many passes of a fit.
+
+    The points are few but every pass searches centroids for each of them,
+    so they are spread over all cores by a hash of the point first.
+    """
+    spark = vectors.sparkSession
+    parts = max(1, spark.sparkContext.defaultParallelism)
+    return materialize(collapse_vectors(vectors).repartition(parts, "x", "y"))
 
 
 def materialize_vectors(vectors: DataFrame, config: ClusterConfig, output: str) -> DataFrame:

@@ -151,6 +151,7 @@ def candidate_lookup(models: Sequence[Model], stats: dict, lang_spread: int) ->
     within-language search (only that x's centroids are listed) and
     ``'<model>:*'`` for one that needs the full search. The map is passed
     as a single JSON text that Spark folds into a literal while planning,
+    each distinct centroid value once, under its lowest id,
     so the centroids ride inside the plan with no extra job, and its size
     is bounded by the models times their centroids.
     """
@@ -159,13 +160,23 @@ def candidate_lookup(models: Sequence[Model], stats: dict, lang_spread: int) ->
     for i, (_, cents) in enumerate(models):
         cands = sorted((int(a), int(b), int(c)) for a, b, c in cents)
         by_x = within_language(cands, stats, lang_spread)
+        # Equal centroids are one cluster; the lowest id stands for them all.
+        lowest: dict[tuple[int, int], int] = {}
         for cid, cx, cy in cands:
+            lowest.setdefault((cx, cy), cid)
+        for (cx, cy), cid in sorted(lowest.items(), key=lambda item: item[1]):
             slot = f"{i}:{cx}" if by_x else f"{i}:*"
             entries.setdefault(slot, []).append({"centroid_id": cid, "cx": cx, "cy": cy})
         keys.append((str(i), by_x))
     return F.from_json(F.lit(json.dumps(entries, separators=(",", ":"))), CANDIDATES_TYPE), keys
 
 
+def _sql_literal(value) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return str(int(value))
+
+
 def assign_models(points: DataFrame, models: Sequence[Model], key_fields: Sequence[tuple[str, str]],
                   config: ClusterConfig, stats: dict | None = None) -> DataFrame:
     """Label every row of ``points`` under every model: adds ``<keys>, centroid_id, cx, cy, d2``.
@@ -178,14 +189,13 @@ def assign_models(points: DataFrame, models: Sequence[Model], key_fields: Sequen
         stats = point_stats(points, len(config.languages))
     keys = [n for n, _ in key_fields]
     lookup, model_keys = candidate_lookup(models, stats, config.lang_spread)
-    per_model = F.array(*[
-        F.struct(
-            *[F.lit(v).cast(t).alias(n) for (n, t), v in zip(key_fields, key)],
-            F.lit(mk).alias("_mk"),
-            F.lit(by_x).alias("_by_x"),
-        )
+    per_model = F.expr("array(" + ",".join(
+        "named_struct(" + ",".join(
+            [f"'{n}', cast({_sql_literal(v)} as {t})" for (n, t), v in zip(key_fields, key)]
+            + [f"'_mk', '{mk}'", f"'_by_x', {str(by_x).lower()}"]
+        ) + ")"
         for (key, _), (mk, by_x) in zip(models, model_keys)
-    ])
+    ) + ")")
     slot = F.concat(
         F.col("_m._mk"), F.lit(":"),
         F.when(F.col("_m._by_x"), F.col("x").cast("string")).otherwise(F.lit("*")),
