@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,9 +52,17 @@ def seeds_for(vectors: DataFrame, config: ClusterConfig, k_values: Sequence[int]
 
 def fit_vectors(vectors: DataFrame, config: ClusterConfig, k_values: Sequence[int],
                 caps: dict[int, int] | None = None, state_dir: str | None = None) -> tuple[DataFrame, FitResult]:
-    """Collapse the vectors and fit every K of ``k_values`` from its own seeds."""
-    points = weighted_points(vectors)
-    seeds = seeds_for(vectors, config, list(k_values))
+    """Collapse the vectors and fit every K of ``k_values`` from its own seeds.
+
+    The vectors feed both the weighted points and the seeds, so they are kept
+    (memory, then disk) until both are taken and released before the passes.
+    """
+    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        points = weighted_points(vectors)
+        seeds = seeds_for(vectors, config, list(k_values))
+    finally:
+        vectors.unpersist()
     return points, fit_many(points, seeds, config, caps=caps, state_dir=state_dir)
 
 
