@@ -8,12 +8,13 @@ digits of the MD5 of ``'<seed>:<x>:slot:<s>'``, so its seeds repeat.
 
 Only the top K of each language are ever needed, and Spark applies that
 limit inside each map task before the shuffle, so even a language holding
-most of the data sends at most K rows per task.
+most of the data sends at most K rows per task. No join is needed: each
+candidate emits the slots it fills.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postclusters.config import ClusterConfig
@@ -21,38 +22,39 @@ from postclusters.functions import seed_rank_key, slot_hash
 
 
 def ranked_candidates(vectors: DataFrame, k: int, seed: int) -> DataFrame:
-    """The first K vectors of each language in hash order, with ``rank``."""
+    """The first K vectors of each language in hash order: ``x, rank, question_id, y, n``.
+
+    ``n`` is the number of candidates of the language, ``min(vectors, K)``;
+    it is counted over the same partitioning as the ranking, so it costs no
+    further shuffle.
+    """
     order = Window.partitionBy("x").orderBy("hkey", "question_id")
     return (
         vectors.select("question_id", "x", "y", seed_rank_key(seed, F.col("x"), F.col("question_id")).alias("hkey"))
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= k)
-        .select("x", "rank", "question_id", "y")
+        .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("x")))
+        .select("x", "rank", "question_id", "y", "n")
     )
 
 
-def _slots(candidates: DataFrame, k: int, seed: int) -> DataFrame:
-    """K slots per language with the rank each slot draws."""
-    sizes = candidates.groupBy("x").agg(F.count(F.lit(1)).alias("n"))
-    slot = F.col("s")
-    return sizes.select("x", "n", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("s")).select(
-        "x",
-        "n",
-        "s",
-        F.when(F.col("n") >= k, slot)
-        .otherwise(F.lit(1) + F.pmod(slot_hash(seed, F.col("x"), slot), F.col("n")))
-        .alias("rank"),
-    )
+def _draws(candidates: DataFrame, k: Column, seed: int) -> DataFrame:
+    """The slots each candidate fills.
 
+    A language with at least K candidates gives slot s to rank s. A shorter
+    one gives slot s to rank ``1 + h(s) mod n``: each candidate tries all K
+    slots and keeps those that draw it, at most K times n rows per language.
+    """
+    n = F.least(F.col("n"), k.cast("long"))
+    full = n >= k
+    slots = F.when(full, F.array(F.col("rank"))).otherwise(F.sequence(F.lit(1), k))
+    drawn = candidates.withColumn("n_k", n).withColumn("full", full).withColumn("s", F.explode(slots))
+    hit = F.lit(1) + F.pmod(slot_hash(seed, F.col("x"), F.col("s")), F.col("n_k"))
+    return drawn.where(F.col("full") | (hit == F.col("rank")))
 
-def _seed_rows(candidates: DataFrame, slots: DataFrame, config: ClusterConfig, k: int) -> DataFrame:
-    # Both sides hold at most K rows per language, a size fixed by the parameters.
-    return slots.join(F.broadcast(candidates), ["x", "rank"]).select(
-        (F.floor(F.col("x") / F.lit(config.lang_spread)) * F.lit(k) + F.col("s") - 1).cast("long").alias("centroid_id"),
-        F.col("x").alias("cx"),
-        F.col("y").alias("cy"),
-        "question_id",
-    )
+
+def _centroid_id(config: ClusterConfig, k: Column) -> Column:
+    return (F.floor(F.col("x") / F.lit(config.lang_spread)) * k + F.col("s") - 1).cast("long").alias("centroid_id")
 
 
 def sample_seeds(vectors: DataFrame, config: ClusterConfig, k: int | None = None) -> DataFrame:
@@ -63,46 +65,35 @@ def sample_seeds(vectors: DataFrame, config: ClusterConfig, k: int | None = None
     """
     k = config.k if k is None else k
     candidates = ranked_candidates(vectors, k, config.seed)
-    seeds = _seed_rows(candidates, _slots(candidates, k, config.seed), config, k)
     if config.require_all_languages:
         present = candidates.select("x").distinct().count()
         if present != len(config.languages):
             raise ValueError(f"only {present} of {len(config.languages)} languages have vectors")
-    return seeds
+    return _draws(candidates, F.lit(k), config.seed).select(
+        _centroid_id(config, F.lit(k)), F.col("x").alias("cx"), F.col("y").alias("cy"), "question_id"
+    )
 
 
 def sample_seeds_with_replacement(vectors: DataFrame, config: ClusterConfig, k: int | None = None) -> DataFrame:
     """Seeds of the languages with fewer than K vectors: K draws with replacement each."""
     k = config.k if k is None else k
-    candidates = ranked_candidates(vectors, k, config.seed)
-    slots = _slots(candidates, k, config.seed).where(F.col("n") < k)
-    return _seed_rows(candidates, slots, config, k)
+    candidates = ranked_candidates(vectors, k, config.seed).where(F.col("n") < k)
+    return _draws(candidates, F.lit(k), config.seed).select(
+        _centroid_id(config, F.lit(k)), F.col("x").alias("cx"), F.col("y").alias("cy"), "question_id"
+    )
 
 
 def sample_seeds_many(vectors: DataFrame, config: ClusterConfig, k_values) -> DataFrame:
     """Seeds for several K at once: ``k, centroid_id, cx, cy``.
 
-    The hash ranking is shared, so one ranking of the largest K serves all.
+    The hash order is the same for every K, so one ranking to the largest K
+    serves all: K's candidates are the ranks up to K.
     """
     top = max(k_values)
     candidates = ranked_candidates(vectors, top, config.seed)
-    sizes = candidates.groupBy("x").agg(F.count(F.lit(1)).alias("n_top"))
-    ks = F.array(*[F.lit(int(k)) for k in k_values])
-    slot = F.col("s")
-    slots = (
-        sizes.select("x", "n_top", F.explode(ks).alias("k"))
-        .select("x", "k", F.least(F.col("n_top"), F.col("k").cast("long")).alias("n"),
-                F.explode(F.sequence(F.lit(1), F.col("k"))).alias("s"))
-        .select(
-            "x", "k", "s",
-            F.when(F.col("n") >= F.col("k"), slot)
-            .otherwise(F.lit(1) + F.pmod(slot_hash(config.seed, F.col("x"), slot), F.col("n")))
-            .alias("rank"),
-        )
+    per_k = candidates.withColumn("k", F.explode(F.array(*[F.lit(int(k)) for k in k_values]))).where(
+        F.col("rank") <= F.col("k")
     )
-    return slots.join(F.broadcast(candidates), ["x", "rank"]).select(
-        "k",
-        (F.floor(F.col("x") / F.lit(config.lang_spread)) * F.col("k") + F.col("s") - 1).cast("long").alias("centroid_id"),
-        F.col("x").alias("cx"),
-        F.col("y").alias("cy"),
+    return _draws(per_k, F.col("k"), config.seed).select(
+        "k", _centroid_id(config, F.col("k")), F.col("x").alias("cx"), F.col("y").alias("cy")
     )
