@@ -121,3 +121,24 @@ def write_cluster_report(summary: DataFrame, output: str) -> DataFrame:
         .write.mode("overwrite").option("lineSep", "\n").text(f"{output}/report"))
     summary.write.mode("overwrite").parquet(f"{output}/summary")
     return lines
+
+
+def language_cluster_spread(labelled: DataFrame, config: ClusterConfig) -> DataFrame:
+    """Per language: its vectors, how many clusters hold them, and the largest cluster's share.
+
+    ``largest_share`` is the percentage of the language's vectors in its
+    largest cluster; a language spread thinly over many clusters is a sign
+    that K is large for it.
+    """
+    per_cluster = labelled.groupBy("x", "cx", "cy").agg(F.sum("w").alias("n"))
+    return per_cluster.groupBy("x").agg(
+        F.sum("n").cast("long").alias("vectors"),
+        F.count(F.lit(1)).alias("clusters"),
+        F.max("n").cast("long").alias("largest_cluster"),
+    ).select(
+        language_name(F.col("x"), config.languages, config.lang_spread).alias("language"),
+        "vectors",
+        "clusters",
+        "largest_cluster",
+        (F.col("largest_cluster") * F.lit(100.0) / F.col("vectors")).alias("largest_share"),
+    )

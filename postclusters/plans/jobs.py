@@ -244,6 +244,12 @@ def sse_by_language(spark: SparkSession, folder: str, set_name: str = REPORT_SET
     return report.sse_by_language(labelled, config)
 
 
+def language_cluster_spread(spark: SparkSession, folder: str, set_name: str = REPORT_SET) -> DataFrame:
+    """How each language's questions spread over the clusters of a stored centroid set."""
+    labelled, config = _stored_labelled(spark, folder, set_name)
+    return report.language_cluster_spread(labelled, config)
+
+
 def write_cluster_report(spark: SparkSession, folder: str, set_name: str = REPORT_SET) -> DataFrame:
     labelled, config = _stored_labelled(spark, folder, set_name)
     summary = report.cluster_summary(labelled, config)
