@@ -357,16 +357,14 @@ def cluster_postings(spark: SparkSession, folder: str, expected: int | None = No
     """The main job from dump lines: ingest with quarantine, vectors, K = 45 fit and report."""
     vectors, config, _ = _line_vectors(spark, folder)
     config = config.with_(expected_vectors=expected)
-    return clustering.cluster_vectors(vectors, config, output=scratch_path(spark, "cluster_postings"),
-                                      state_dir=scratch_path(spark, "cluster_postings_state"))
+    return clustering.cluster_vectors(vectors, config, output=scratch_path(spark, "cluster_postings"))
 
 
 def clustering_study(spark: SparkSession, folder: str, expected: int | None = None) -> DataFrame:
     """The whole study from dump lines, every report and side output written."""
     vectors, config, _ = _line_vectors(spark, folder)
     config = config.with_(expected_vectors=expected)
-    return clustering.clustering_study(vectors, config, output=scratch_path(spark, "study"),
-                                       state_dir=scratch_path(spark, "study_state"))
+    return clustering.clustering_study(vectors, config, output=scratch_path(spark, "study"))
 
 
 # --- approximate statistics and general models -----------------------------
