@@ -90,12 +90,18 @@ def read_batches(spark: SparkSession, output: str, schema) -> DataFrame:
     return written.drop("batch")
 
 
-def dedupe_events(events: DataFrame) -> DataFrame:
+def dedupe_events(events: DataFrame, horizon: str | None = None) -> DataFrame:
     """One row per ``event_id``; replays are exact copies, so the first delivery is kept.
 
     Spark keeps the seen ids in the state store, keyed and spread by id.
+    Without ``horizon`` every id is remembered, which is exact for replays
+    arriving at any time. With a ``horizon`` such as ``"3 days"``, ids are
+    forgotten once the stream's arrival-time watermark is that far past
+    them, which bounds the state for replays known to come within it.
     """
-    return events.dropDuplicates(["event_id"])
+    if horizon is None:
+        return events.dropDuplicates(["event_id"])
+    return events.withWatermark("arrival_time", horizon).dropDuplicatesWithinWatermark(["event_id"])
 
 
 def late_events(events: DataFrame) -> DataFrame:

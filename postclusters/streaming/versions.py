@@ -47,6 +47,16 @@ def current_versions(spark: SparkSession, changes: str) -> DataFrame:
     return log.groupBy("id").agg(F.max("v").alias("v")).select(*[F.col(f"v.{c}").alias(c) for c in POSTING_FIELDS])
 
 
+def compact_versions(spark: SparkSession, changes: str, output: str) -> DataFrame:
+    """Write the compacted current versions to ``output`` and return them read back.
+
+    Readers of a long-running stream read this table plus the change-log
+    batches written after it, instead of every batch since the start.
+    """
+    current_versions(spark, changes).write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)
+
+
 def upsert_posts(posts: DataFrame, current: DataFrame) -> DataFrame:
     """Merge current versions into the postings table by id.
 
