@@ -85,7 +85,7 @@ def cluster_score_profile(labelled: DataFrame) -> DataFrame:
         F.sum("w").cast("long").alias("cluster_size"),
         F.min("y").alias("min_y"),
         F.max("y").alias("max_y"),
-        (F.sum(F.col("y").cast(exact) * F.col("w")) / F.sum("w")).cast("double").alias("mean_y"),
+        (F.sum(F.col("y").cast(exact) * F.col("w")).cast("double") / F.sum("w").cast("double")).alias("mean_y"),
         F.sum(F.col("d2").cast(exact) * F.col("w")).cast("double").alias("d2_sum"),
     )
 

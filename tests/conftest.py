@@ -66,8 +66,6 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
 
 def normalize(rows) -> list[tuple]:
     def norm(v):
-        if isinstance(v, float):
-            return round(v, 6)
         if hasattr(v, "tzinfo") and v.tzinfo is not None:
             return v.replace(tzinfo=None)
         return v
