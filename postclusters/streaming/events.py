@@ -154,3 +154,23 @@ def validate_events(events: DataFrame) -> DataFrame:
         .select("event_id", "id", "posting_type", "event_time", "arrival_time", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+
+
+def closed_hourly_windows(events: DataFrame, allowed_lateness: str = "1 hour") -> DataFrame:
+    """Hourly event counts per posting type, emitted once each window has closed.
+
+    A watermark on ``event_time`` trails the latest event time seen by
+    ``allowed_lateness``; a window is final, and appended exactly once, when
+    the watermark passes its end. Replays are dropped within the watermark
+    (copies share their event time), events later than an hour are left out,
+    and the state kept is only the open windows.
+    """
+    return (
+        events.withWatermark("event_time", allowed_lateness)
+        .dropDuplicatesWithinWatermark(["event_id"])
+        .where(~is_late())
+        .groupBy(F.window("event_time", "1 hour").alias("w"), "posting_type")
+        .agg(F.count(F.lit(1)).alias("n_events"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                "posting_type", "n_events")
+    )

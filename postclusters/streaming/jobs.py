@@ -21,6 +21,7 @@ REPORT_SET = "k45"
 
 LATE_SCHEMA = "event_id bigint, id bigint, event_time timestamp, arrival_time timestamp, lateness_seconds double"
 CLEAN_SCHEMA = "event_id bigint, event_time timestamp, posting_type int, id bigint"
+CLOSED_SCHEMA = "window_start timestamp, window_end timestamp, posting_type int, n_events bigint"
 
 
 def _versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,3 +106,11 @@ def refresh_vectors_from_stream(spark: SparkSession, folder: str) -> DataFrame:
     refreshed = versions.refresh_vectors(read_posts(spark, folder), _versions(spark, folder), config)
     refreshed.write.mode("overwrite").parquet(f"{run}/vectors")
     return spark.read.parquet(f"{run}/vectors")
+
+
+def stream_closed_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly on-time event counts per posting type, appended once per window as it closes."""
+    run = scratch_path(spark, "closed_windows")
+    ev.run_available(ev.closed_hourly_windows(ev.table_event_stream(spark, folder)), f"{run}/_checkpoint",
+                     ev.batch_folder_sink(f"{run}/windows"))
+    return ev.read_batches(spark, f"{run}/windows", CLOSED_SCHEMA)

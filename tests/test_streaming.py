@@ -84,3 +84,24 @@ def test_upsert_keeps_untouched_rows_and_repeats(spark):
     )
     merged = versions.upsert_posts(posts, current).collect()
     assert sorted(r["id"] for r in merged) == [7, 7, 100, 101, 102, 103, 200]
+
+
+def test_closed_windows_append_once(spark):
+    src = tempfile.mkdtemp(prefix="events-")
+    run = tempfile.mkdtemp(prefix="windows-")
+
+    def hours(name, hs):
+        # Made-up questions, three per hour, each arriving a minute after it happened.
+        rows = [event(h * 100 + i, h * 60 + i, 1, 1, h * 100 + i) for h in hs for i in range(3)]
+        write_batch(spark, src, name, rows)
+
+    def run_once():
+        stream = ev.event_stream(spark, f"{src}/*", base_path=src)
+        ev.run_available(ev.closed_hourly_windows(stream), f"{run}/ckpt", ev.batch_folder_sink(f"{run}/out"))
+        return sorted((r["window_start"].hour, r["n_events"]) for r in spark.read.parquet(f"{run}/out").collect())
+
+    hours("a", [0, 1, 2])
+    assert run_once() == [(12, 3)]
+    hours("b", [3, 4, 5])
+    assert run_once() == [(12, 3), (13, 3), (14, 3), (15, 3)]
+    assert run_once() == [(12, 3), (13, 3), (14, 3), (15, 3)]
