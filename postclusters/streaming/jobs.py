@@ -10,6 +10,7 @@ stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postclusters.operators import features, kmeans, report
 from postclusters.session import scratch_path
@@ -92,11 +93,22 @@ def stream_assign_questions(spark: SparkSession, folder: str, set_name: str = RE
 
 
 def stream_cluster_summary(spark: SparkSession, folder: str, set_name: str = REPORT_SET) -> DataFrame:
+    """The complete cluster summary of the stream's questions, rewritten after every micro-batch."""
     config = config_for(spark, folder)
-    vectors = versions.stream_question_vectors(_versions(spark, folder), config)
     cents = kmeans.collect_centroids(read_centroid_set(spark, folder, set_name))
-    points = features.collapse_vectors(vectors)
-    return report.cluster_summary(report.labelled_points(points, cents, config), config)
+    run = scratch_path(spark, "stream_summary")
+    changes = f"{run}/changes"
+
+    def summarize(batch_id: int) -> None:
+        vectors = versions.stream_question_vectors(versions.current_versions(spark, changes), config)
+        points = features.collapse_vectors(vectors)
+        summary = report.cluster_summary(report.labelled_points(points, cents, config), config)
+        summary.write.mode("overwrite").parquet(f"{run}/summary/batch={batch_id}")
+
+    versions.track_versions(ev.table_event_stream(spark, folder), changes, f"{run}/_checkpoint", summarize)
+    written = spark.read.parquet(f"{run}/summary")
+    latest = written.agg(F.max("batch")).first()[0]
+    return written.where(F.col("batch") == latest).drop("batch")
 
 
 def refresh_vectors_from_stream(spark: SparkSession, folder: str) -> DataFrame:

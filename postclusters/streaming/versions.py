@@ -10,6 +10,8 @@ readers below compact.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,9 +38,21 @@ def latest_versions(events: DataFrame) -> DataFrame:
     return events.groupBy("id").agg(F.max(F.struct(*[F.col(c) for c in VERSION_FIELDS])).alias("v"))
 
 
-def track_versions(events: DataFrame, changes: str, checkpoint: str) -> None:
-    """Run the version state over the available events, appending changed posts to ``changes``."""
-    run_available(latest_versions(events), checkpoint, batch_folder_sink(changes), output_mode="update")
+def track_versions(events: DataFrame, changes: str, checkpoint: str,
+                   after_batch: Callable[[int], None] | None = None) -> None:
+    """Run the version state over the available events, appending changed posts to ``changes``.
+
+    ``after_batch(batch_id)``, when given, runs once each batch's changes are
+    written, for outputs that must be refreshed after every update.
+    """
+    write = batch_folder_sink(changes)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write(batch, batch_id)
+        if after_batch is not None:
+            after_batch(batch_id)
+
+    run_available(latest_versions(events), checkpoint, sink, output_mode="update")
 
 
 def current_versions(spark: SparkSession, changes: str) -> DataFrame:
