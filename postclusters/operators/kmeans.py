@@ -27,6 +27,8 @@ searches the K centroids of its own language.
 from __future__ import annotations
 
 import json
+
+import pyarrow as pa
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
@@ -444,16 +446,22 @@ def centroids_frame(spark: SparkSession, centroids: Sequence[Centroid]) -> DataF
     return spark.createDataFrame(list(centroids), CENTROID_SCHEMA)
 
 
-def history_frame(spark: SparkSession, result: FitResult) -> DataFrame:
-    """The trace of every fit: one row per K, pass and centroid.
+def history_frame(spark: SparkSession, result: FitResult, ks: Sequence[int] | None = None) -> DataFrame:
+    """The trace of the fits of ``ks`` (all by default): one row per K, pass and centroid.
 
     ``k, iteration, centroid_id, cx, cy, new_cx, new_cy, move, total_shift,
     eta, stop_reason``; the stop reason is set on each fit's last pass only.
+    The trace is bounded by the pass cap times the centroids, and is handed
+    to Spark as one Arrow table.
     """
-    rows = [h for s in result.states.values() for h in s.history]
-    trace = spark.createDataFrame(rows, HISTORY_SCHEMA)
+    states = [s for s in result.states.values() if ks is None or s.k in ks]
+    rows = [h for s in states for h in s.history]
+    columns = list(zip(*rows)) if rows else [[] for _ in HISTORY_SCHEMA.fields]
+    table = pa.table({f.name: pa.array(col, type=pa.int32() if f.dataType == T.IntegerType() else pa.int64())
+                      for f, col in zip(HISTORY_SCHEMA.fields, columns)})
+    trace = spark.createDataFrame(table)
     last = spark.createDataFrame(
-        [(s.k, s.passes, s.stop_reason) for s in result.states.values()],
+        [(s.k, s.passes, s.stop_reason) for s in states],
         "k int, iteration int, stop_reason string",
     )
     per_pass = Window.partitionBy("k", "iteration")

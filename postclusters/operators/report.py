@@ -123,6 +123,27 @@ def write_cluster_report(summary: DataFrame, output: str) -> DataFrame:
     return lines
 
 
+def write_cluster_reports(reports: DataFrame, keys: Sequence[tuple[str, str]], models: Sequence[tuple],
+                          output: str) -> None:
+    """Write one fixed-width report per model in a single job: ``output/<key>=<value>/.../part-*.txt``.
+
+    ``reports`` holds the summary columns plus the key columns named in
+    ``keys`` (name, type); ``models`` lists each model's key values. Each
+    model's file holds the three header lines, then its lines in rank order.
+    """
+    spark = reports.sparkSession
+    names = [n for n, _ in keys]
+    header_rows = [(*model, -len(REPORT_HEADER) + i, text) for model in models for i, text in enumerate(REPORT_HEADER)]
+    header = spark.createDataFrame(header_rows, ", ".join([f"{n} {t}" for n, t in keys] + ["rank int", "line string"]))
+    lines = reports.select(*names, "rank", report_line(F.col("median_score"), F.col("language"),
+                                                       F.col("cluster_size")).alias("line"))
+    (header.unionByName(lines)
+        .repartition(*names)
+        .sortWithinPartitions(*names, "rank")
+        .select(*names, "line")
+        .write.mode("overwrite").partitionBy(*names).option("lineSep", "\n").text(output))
+
+
 def language_cluster_spread(labelled: DataFrame, config: ClusterConfig) -> DataFrame:
     """Per language: its vectors, how many clusters hold them, and the largest cluster's share.
 

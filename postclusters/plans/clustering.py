@@ -25,8 +25,14 @@ from postclusters.operators.kmeans import (
     assign_models,
     history_frame,
 )
-from postclusters.operators.report import SUMMARY_COLUMNS, cluster_summary, write_cluster_report
+from postclusters.operators.report import (
+    SUMMARY_COLUMNS,
+    cluster_summary,
+    write_cluster_report,
+    write_cluster_reports,
+)
 from postclusters.operators.seeding import sample_seeds, sample_seeds_many
+from postclusters.session import materialize
 
 
 @dataclass
@@ -162,6 +168,8 @@ def cluster_vectors(vectors: DataFrame, config: ClusterConfig, output: str | Non
     points, result = fit_vectors(vectors, config, [config.k], state_dir=state_dir)
     summary = summarize(points, result.centroids(config.k), config, config.k)
     if output is not None:
+        # The summary has at most one row per centroid; keep it for its several writes.
+        summary = materialize(summary)
         history_frame(vectors.sparkSession, result).write.mode("overwrite").parquet(f"{output}/trace")
         write_cluster_report(summary, output)
     return summary
@@ -195,20 +203,21 @@ def clustering_study(vectors: DataFrame, config: ClusterConfig, output: str | No
     require_vector_count(vectors, config.expected_vectors)
     k_values = sorted(set(config.k_values) | {config.k})
     points, result = fit_vectors(vectors, config, k_values, state_dir=state_dir)
-    curve = sse_curve_of(points, result, config, config.k_values)
+    curve = materialize(sse_curve_of(points, result, config, config.k_values))
     chosen = int(choose_k_signed(curve, config.elbow_ratio).first()["k"])
     models = [Model("single", config.k, result.centroids(config.k))]
     models += [Model("sweep", k, result.centroids_at(k, config.report_cap(k))) for k in config.k_values]
     models.append(Model("chosen", chosen, result.centroids_at(chosen, config.report_cap(chosen))))
     reports = model_reports(points, models, config)
     if output is not None:
+        # At most one row per model and centroid; computed once for all the reports written.
+        reports = materialize(reports)
         spark = vectors.sparkSession
-        trace = history_frame(spark, result).where(F.col("k") == config.k).drop("k")
+        trace = history_frame(spark, result, [config.k]).drop("k")
         trace.write.mode("overwrite").parquet(f"{output}/trace_single")
         curve.write.mode("overwrite").parquet(f"{output}/sse_curve")
         spark.createDataFrame([(chosen,)], "k int").write.mode("overwrite").parquet(f"{output}/chosen_k")
-        reports.write.mode("overwrite").partitionBy("section", "k").parquet(f"{output}/reports")
-        for m in models:
-            one = reports.where((F.col("section") == m.section) & (F.col("k") == m.k)).select(*SUMMARY_COLUMNS)
-            write_cluster_report(one, f"{output}/report_{m.section}_k{m.k}")
+        reports.write.mode("overwrite").partitionBy("section", "k").parquet(f"{output}/summaries")
+        write_cluster_reports(reports, [("section", "string"), ("k", "int")],
+                              [(m.section, m.k) for m in models], f"{output}/reports")
     return reports

@@ -325,14 +325,16 @@ def refit_best_k(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sweep_k_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Each candidate K fitted under the report cap ``121 − K``, with SSE and summary."""
+    """Each candidate K fitted under the report cap ``121 − K``, with SSE and summary; one report per K written."""
     vectors, config = _vectors(spark, folder)
     points, result = clustering.fit_vectors(vectors, config, config.k_values)
     models = [clustering.Model("sweep", k, result.centroids_at(k, config.report_cap(k))) for k in config.k_values]
     reports = clustering.model_reports(points, models, config).drop("section")
     out = scratch_path(spark, "sweep_reports")
-    reports.write.mode("overwrite").partitionBy("k").parquet(out)
-    return spark.read.parquet(out).select("k", *report.SUMMARY_COLUMNS, "sse")
+    reports.write.mode("overwrite").partitionBy("k").parquet(f"{out}/summaries")
+    written = spark.read.parquet(f"{out}/summaries").select("k", *report.SUMMARY_COLUMNS, "sse")
+    report.write_cluster_reports(written, [("k", "int")], [(k,) for k in config.k_values], f"{out}/reports")
+    return written
 
 
 def question_cluster_labels(spark: SparkSession, folder: str) -> DataFrame:
