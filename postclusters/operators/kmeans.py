@@ -27,6 +27,7 @@ searches the K centroids of its own language.
 from __future__ import annotations
 
 import json
+import uuid
 
 import pyarrow as pa
 from collections.abc import Iterable, Sequence
@@ -146,17 +147,7 @@ CANDIDATES_TYPE = "map<string, array<struct<centroid_id:bigint,cx:bigint,cy:bigi
 Model = tuple[tuple, Sequence[Centroid]]
 
 
-def candidate_lookup(models: Sequence[Model], stats: dict, lang_spread: int) -> tuple[Column, list[tuple[str, bool]]]:
-    """The centroids each point must search, as one constant map, and each model's lookup key.
-
-    Keys are ``'<model>:<x>'`` for a model whose centroids allow the
-    within-language search (only that x's centroids are listed) and
-    ``'<model>:*'`` for one that needs the full search. The map is passed
-    as a single JSON text that Spark folds into a literal while planning,
-    each distinct centroid value once, under its lowest id,
-    so the centroids ride inside the plan with no extra job, and its size
-    is bounded by the models times their centroids.
-    """
+def _candidate_json(models: Sequence[Model], stats: dict, lang_spread: int) -> tuple[str, list[tuple[str, bool]]]:
     entries: dict[str, list[dict]] = {}
     keys: list[tuple[str, bool]] = []
     for i, (_, cents) in enumerate(models):
@@ -170,7 +161,56 @@ def candidate_lookup(models: Sequence[Model], stats: dict, lang_spread: int) ->
             slot = f"{i}:{cx}" if by_x else f"{i}:*"
             entries.setdefault(slot, []).append({"centroid_id": cid, "cx": cx, "cy": cy})
         keys.append((str(i), by_x))
-    return F.from_json(F.lit(json.dumps(entries, separators=(",", ":"))), CANDIDATES_TYPE), keys
+    return json.dumps(entries, separators=(",", ":")), keys
+
+
+def candidate_lookup(models: Sequence[Model], stats: dict, lang_spread: int) -> tuple[Column, list[tuple[str, bool]]]:
+    """The centroids each point must search, as one constant map, and each model's lookup key.
+
+    Keys are ``'<model>:<x>'`` for a model whose centroids allow the
+    within-language search (only that x's centroids are listed) and
+    ``'<model>:*'`` for one that needs the full search. The map is passed
+    as a single JSON text that Spark folds into a literal while planning,
+    each distinct centroid value once, under its lowest id, so the
+    centroids ride inside the plan with no extra job, and its size is
+    bounded by the models times their centroids.
+    """
+    text, keys = _candidate_json(models, stats, lang_spread)
+    return F.from_json(F.lit(text), CANDIDATES_TYPE), keys
+
+
+def _models_sql(models: Sequence[Model], key_fields: Sequence[tuple[str, str]], model_keys) -> str:
+    return "array(" + ",".join(
+        "named_struct(" + ",".join(
+            [f"'{n}', cast({_sql_literal(v)} as {t})" for (n, t), v in zip(key_fields, key)]
+            + [f"'_mk', '{mk}'", f"'_by_x', {str(by_x).lower()}"]
+        ) + ")"
+        for (key, _), (mk, by_x) in zip(models, model_keys)
+    ) + ")"
+
+
+def pass_sums_sql(view: str, models: Sequence[Model], stats: dict, lang_spread: int) -> str:
+    """One fit pass for several K as a single SQL text over the weighted points in ``view``.
+
+    Assigns every point under every model and sums each cluster:
+    ``k, cx, cy, sx, sy, n``. Being one statement, the whole pass is planned
+    from one call.
+    """
+    text, model_keys = _candidate_json(models, stats, lang_spread)
+    slot = "concat(m._mk, ':', if(m._by_x, cast(x as string), '*'))"
+    lookup = f"element_at(from_json('{text}', '{CANDIDATES_TYPE}'), {slot})"
+    exact = "decimal(38,0)"
+    labelled = (
+        f"select m.k as k, x, y, w, {_nearest_sql(lookup, 'x', 'y')} as nearest from `{view}` "
+        f"lateral view explode({_models_sql(models, [('k', 'int')], model_keys)}) models as m"
+    )
+    return (
+        f"select k, nearest.cx as cx, nearest.cy as cy, "
+        f"sum(cast(x as {exact}) * cast(w as {exact})) as sx, "
+        f"sum(cast(y as {exact}) * cast(w as {exact})) as sy, "
+        f"sum(cast(w as {exact})) as n "
+        f"from ({labelled}) labelled group by k, nearest.cx, nearest.cy"
+    )
 
 
 def _sql_literal(value) -> str:
@@ -191,13 +231,7 @@ def assign_models(points: DataFrame, models: Sequence[Model], key_fields: Sequen
         stats = point_stats(points, len(config.languages))
     keys = [n for n, _ in key_fields]
     lookup, model_keys = candidate_lookup(models, stats, config.lang_spread)
-    per_model = F.expr("array(" + ",".join(
-        "named_struct(" + ",".join(
-            [f"'{n}', cast({_sql_literal(v)} as {t})" for (n, t), v in zip(key_fields, key)]
-            + [f"'_mk', '{mk}'", f"'_by_x', {str(by_x).lower()}"]
-        ) + ")"
-        for (key, _), (mk, by_x) in zip(models, model_keys)
-    ) + ")")
+    per_model = F.expr(_models_sql(models, key_fields, model_keys))
     slot = F.concat(
         F.col("_m._mk"), F.lit(":"),
         F.when(F.col("_m._by_x"), F.col("x").cast("string")).otherwise(F.lit("*")),
@@ -356,13 +390,23 @@ def fit_many(points: DataFrame, seeds: dict[int, list[Centroid]], config: Cluste
     if state_dir is not None:
         _resume(spark, state_dir, states, config.eta)
 
+    view = f"fit_points_{uuid.uuid4().hex}"
+    points.select("x", "y", "w").createOrReplaceTempView(view)
+    try:
+        _run_passes(spark, view, states, stats, config, state_dir)
+    finally:
+        spark.catalog.dropTempView(view)
+    return FitResult(states=states, eta=config.eta)
+
+
+def _run_passes(spark: SparkSession, view: str, states: dict[int, FitState], stats: dict,
+                config: ClusterConfig, state_dir: str | None) -> None:
     while True:
         active = [s for s in states.values() if not s.done]
         if not active:
             break
         models = [((s.k,), s.centroids) for s in active]
-        assigned = assign_models(points.select("x", "y", "w"), models, [("k", "int")], config, stats)
-        rows = _cluster_sums(assigned, ["k", "cx", "cy"]).collect()
+        rows = spark.sql(pass_sums_sql(view, models, stats, config.lang_spread)).collect()
         sums: dict[int, dict[tuple[int, int], tuple[int, int, int]]] = {}
         for r in rows:
             sums.setdefault(int(r["k"]), {})[(int(r["cx"]), int(r["cy"]))] = (int(r["sx"]), int(r["sy"]), int(r["n"]))
@@ -390,7 +434,6 @@ def fit_many(points: DataFrame, seeds: dict[int, list[Centroid]], config: Cluste
                 s.done = True
         if state_dir is not None:
             _save_pass(spark, state_dir, written)
-    return FitResult(states=states, eta=config.eta)
 
 
 def _save_pass(spark: SparkSession, state_dir: str, rows: list[tuple]) -> None:
