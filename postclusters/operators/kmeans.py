@@ -30,7 +30,8 @@ import json
 import uuid
 
 import pyarrow as pa
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -392,15 +393,26 @@ def fit_many(points: DataFrame, seeds: dict[int, list[Centroid]], config: Cluste
 
     view = f"fit_points_{uuid.uuid4().hex}"
     points.select("x", "y", "w").createOrReplaceTempView(view)
+    # Finished passes are written by a background thread while the next pass
+    # runs; a pass lost in a stop is recomputed on resume, with the same result.
+    writer = ThreadPoolExecutor(max_workers=1)
+    pending: list[Future] = []
     try:
-        _run_passes(spark, view, states, stats, config, state_dir)
+        save = None
+        if state_dir is not None:
+            def save(rows: list[tuple]) -> None:
+                pending.append(writer.submit(_save_pass, spark, state_dir, rows))
+        _run_passes(spark, view, states, stats, config, save)
+        for job in pending:
+            job.result()
     finally:
+        writer.shutdown(wait=True)
         spark.catalog.dropTempView(view)
     return FitResult(states=states, eta=config.eta)
 
 
 def _run_passes(spark: SparkSession, view: str, states: dict[int, FitState], stats: dict,
-                config: ClusterConfig, state_dir: str | None) -> None:
+                config: ClusterConfig, save: Callable[[list[tuple]], None] | None) -> None:
     while True:
         active = [s for s in states.values() if not s.done]
         if not active:
@@ -432,8 +444,16 @@ def _run_passes(spark: SparkSession, view: str, states: dict[int, FitState], sta
             s.last_shift = float(shift)
             if shift < config.eta or it >= s.cap:
                 s.done = True
-        if state_dir is not None:
-            _save_pass(spark, state_dir, written)
+        if save is not None:
+            save(written)
+
+
+def _history_table(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """Trace rows as a DataFrame, handed over as one Arrow table."""
+    columns = list(zip(*rows)) if rows else [[] for _ in HISTORY_SCHEMA.fields]
+    table = pa.table({f.name: pa.array(col, type=pa.int32() if f.dataType == T.IntegerType() else pa.int64())
+                      for f, col in zip(HISTORY_SCHEMA.fields, columns)})
+    return spark.createDataFrame(table)
 
 
 def _save_pass(spark: SparkSession, state_dir: str, rows: list[tuple]) -> None:
@@ -441,7 +461,7 @@ def _save_pass(spark: SparkSession, state_dir: str, rows: list[tuple]) -> None:
     if not rows:
         return
     path = f"{state_dir}/pass={rows[0][1]:05d}"
-    spark.createDataFrame(rows, HISTORY_SCHEMA).write.mode("overwrite").parquet(path)
+    _history_table(spark, rows).write.mode("overwrite").parquet(path)
 
 
 def _resume(spark: SparkSession, state_dir: str, states: dict[int, FitState], eta: float) -> None:
@@ -498,11 +518,7 @@ def history_frame(spark: SparkSession, result: FitResult, ks: Sequence[int] | No
     to Spark as one Arrow table.
     """
     states = [s for s in result.states.values() if ks is None or s.k in ks]
-    rows = [h for s in states for h in s.history]
-    columns = list(zip(*rows)) if rows else [[] for _ in HISTORY_SCHEMA.fields]
-    table = pa.table({f.name: pa.array(col, type=pa.int32() if f.dataType == T.IntegerType() else pa.int64())
-                      for f, col in zip(HISTORY_SCHEMA.fields, columns)})
-    trace = spark.createDataFrame(table)
+    trace = _history_table(spark, [h for s in states for h in s.history])
     last = spark.createDataFrame(
         [(s.k, s.passes, s.stop_reason) for s in states],
         "k int, iteration int, stop_reason string",
