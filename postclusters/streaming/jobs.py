@@ -84,12 +84,11 @@ def stream_question_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_assign_questions(spark: SparkSession, folder: str, set_name: str = REPORT_SET) -> DataFrame:
+    """Nearest stored centroid of every stream question, updated after each micro-batch."""
     config = config_for(spark, folder)
-    vectors = versions.stream_question_vectors(_versions(spark, folder), config)
     cents = kmeans.collect_centroids(read_centroid_set(spark, folder, set_name))
-    return kmeans.assign_clusters(vectors, cents, config).select(
-        "question_id", "x", "y", "centroid_id", "cx", "cy", "d2"
-    )
+    return versions.track_assignments(ev.table_event_stream(spark, folder), scratch_path(spark, "stream_assign"),
+                                      cents, config)
 
 
 def stream_cluster_summary(spark: SparkSession, folder: str, set_name: str = REPORT_SET) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 from postclusters.config import ClusterConfig
 from postclusters.functions import language_index
 from postclusters.operators.features import vectorize_questions
+from postclusters.operators.kmeans import assign_clusters
 from postclusters.sources.tables import EVENT_SCHEMA, POSTING_FIELDS
 from postclusters.streaming.events import batch_folder_sink, read_batches, run_available
 
@@ -105,3 +107,85 @@ def stream_question_vectors(current: DataFrame, config: ClusterConfig) -> DataFr
 def refresh_vectors(posts: DataFrame, current: DataFrame, config: ClusterConfig) -> DataFrame:
     """Question points recomputed over the postings table with the stream merged in."""
     return vectorize_questions(upsert_posts(posts, current), config)
+
+
+def _change_log(spark: SparkSession, changes: str) -> DataFrame:
+    """The change log with its batch number: ``id, v, batch``."""
+    return spark.read.schema(CHANGE_SCHEMA).parquet(changes)
+
+
+def _posting(versions: DataFrame) -> DataFrame:
+    return versions.select(*[F.col(f"v.{c}").alias(c) for c in POSTING_FIELDS])
+
+
+def touched_questions(spark: SparkSession, changes: str, batch_id: int) -> DataFrame:
+    """Question ids whose point batch ``batch_id`` can change: ``question_id``.
+
+    Those are the questions it changed and the parents of the answers it
+    changed, under the answers' previous versions as well as their new ones.
+    """
+    log = _change_log(spark, changes)
+    now = log.where(F.col("batch") == batch_id).select("id", "v")
+    before = (
+        log.where(F.col("batch") < batch_id)
+        .join(now.select("id"), "id", "left_semi")
+        .groupBy("id").agg(F.max("v").alias("v"))
+    )
+
+    def affected(versions: DataFrame) -> DataFrame:
+        questions = versions.where(F.col("v.posting_type") == 1).select(F.col("v.id").alias("question_id"))
+        parents = versions.where((F.col("v.posting_type") == 2) & F.col("v.parent_id").isNotNull()).select(
+            F.col("v.parent_id").alias("question_id"))
+        return questions.unionByName(parents)
+
+    return affected(now).unionByName(affected(before)).distinct()
+
+
+def refreshed_vectors(spark: SparkSession, changes: str, batch_id: int, config: ClusterConfig) -> DataFrame:
+    """Current points of the questions touched by batch ``batch_id``: ``question_id, x, y, present``.
+
+    A touched question that no longer has a point gets a row with
+    ``present`` false, so readers of the latest row per question drop it.
+    Only the versions of touched questions and of their answers are read.
+    """
+    touched = touched_questions(spark, changes, batch_id)
+    log = _change_log(spark, changes).where(F.col("batch") <= batch_id)
+    current = _posting(log.groupBy("id").agg(F.max("v").alias("v")))
+    own = current.join(touched.withColumnRenamed("question_id", "id"), "id", "left_semi")
+    answers = current.join(touched.withColumnRenamed("question_id", "parent_id"), "parent_id", "left_semi")
+    vectors = stream_question_vectors(own.unionByName(answers).distinct(), config)
+    return touched.join(vectors, "question_id", "left").select(
+        "question_id", "x", "y", F.col("x").isNotNull().alias("present"))
+
+
+ASSIGN_SCHEMA = ("question_id bigint, x bigint, y bigint, centroid_id bigint, cx bigint, cy bigint, d2 bigint, "
+                 "present boolean, batch int")
+ASSIGN_COLUMNS = ["x", "y", "centroid_id", "cx", "cy", "d2"]
+
+
+def track_assignments(events: DataFrame, run: str, centroids, config: ClusterConfig) -> DataFrame:
+    """Keep every stream question assigned to its nearest centroid as its answers change.
+
+    Runs the version state over the available events; after each batch only
+    the questions it touched are reassigned, and their rows (or a removal
+    mark) go to that batch's folder under ``run/assignments``. Returns the
+    current assignments: the latest row of each question still present.
+    """
+    spark = events.sparkSession
+    changes = f"{run}/changes"
+
+    def reassign(batch_id: int) -> None:
+        touched = refreshed_vectors(spark, changes, batch_id, config)
+        placed = assign_clusters(touched.where(F.col("present")), centroids, config)
+        gone = touched.where(~F.col("present")).select(
+            "question_id", *[F.lit(None).cast("bigint").alias(c) for c in ASSIGN_COLUMNS], F.lit(False).alias("present"))
+        rows = placed.select("question_id", *ASSIGN_COLUMNS, F.lit(True).alias("present")).unionByName(gone)
+        rows.write.mode("overwrite").parquet(f"{run}/assignments/batch={batch_id}")
+
+    track_versions(events, changes, f"{run}/_checkpoint", reassign)
+    try:
+        written = spark.read.schema(ASSIGN_SCHEMA).parquet(f"{run}/assignments")
+    except AnalysisException:
+        return spark.createDataFrame([], ASSIGN_SCHEMA).drop("present", "batch")
+    latest = written.groupBy("question_id").agg(F.max(F.struct("batch", *ASSIGN_COLUMNS, "present")).alias("a"))
+    return latest.where(F.col("a.present")).select("question_id", *[F.col(f"a.{c}").alias(c) for c in ASSIGN_COLUMNS])

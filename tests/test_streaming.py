@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from postclusters.config import ClusterConfig
 from postclusters.sources.tables import EVENT_SCHEMA
 from postclusters.streaming import events as ev
 from postclusters.streaming import versions
@@ -105,3 +106,26 @@ def test_closed_windows_append_once(spark):
     hours("b", [3, 4, 5])
     assert run_once() == [(12, 3), (13, 3), (14, 3), (15, 3)]
     assert run_once() == [(12, 3), (13, 3), (14, 3), (15, 3)]
+
+
+def test_assignments_follow_answers_across_batches(spark):
+    src = tempfile.mkdtemp(prefix="events-")
+    run = tempfile.mkdtemp(prefix="assign-")
+    config = ClusterConfig()
+    centroids = [(0, 50_000, 0), (1, 50_000, 10), (2, 150_000, 0)]
+    # Made-up stream: question 100 (Java) answered with score 2, question 200
+    # (Python) answered with 9; later the answer to 100 is re-scored to 9 and
+    # the answer of 200 moves to 100, leaving 200 without answers.
+    first = [
+        event(1, 0, 1, 1, 100, tag="Java"), event(2, 1, 1, 2, 101, parent=100, score=2),
+        event(3, 2, 1, 1, 200, tag="Python"), event(4, 3, 1, 2, 201, parent=200, score=9),
+    ]
+    second = [event(5, 10, 1, 2, 101, parent=100, score=9), event(6, 11, 1, 2, 201, parent=100, score=1)]
+    write_batch(spark, src, "b1", first)
+    stream = lambda: ev.event_stream(spark, f"{src}/*", base_path=src)
+    got = {r["question_id"]: r["centroid_id"] for r in versions.track_assignments(stream(), run, centroids, config).collect()}
+    assert got == {100: 0, 200: 2}
+    write_batch(spark, src, "b2", second)
+    got = {r["question_id"]: (r["centroid_id"], r["y"]) for r in
+           versions.track_assignments(stream(), run, centroids, config).collect()}
+    assert got == {100: (1, 9)}
