@@ -74,8 +74,8 @@ def upsert_posts_from_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_high_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Running best current answer score per question answered in the stream."""
-    return versions.stream_high_scores(_versions(spark, folder))
+    """Running best current answer score per question, updated for the questions each batch touches."""
+    return versions.track_high_scores(ev.table_event_stream(spark, folder), scratch_path(spark, "stream_scores"))
 
 
 def stream_question_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ readers below compact.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -141,51 +141,67 @@ def touched_questions(spark: SparkSession, changes: str, batch_id: int) -> DataF
     return affected(now).unionByName(affected(before)).distinct()
 
 
-def refreshed_vectors(spark: SparkSession, changes: str, batch_id: int, config: ClusterConfig) -> DataFrame:
-    """Current points of the questions touched by batch ``batch_id``: ``question_id, x, y, present``.
+def touched_versions(spark: SparkSession, changes: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """``(touched, relevant)`` after batch ``batch_id``.
 
-    A touched question that no longer has a point gets a row with
-    ``present`` false, so readers of the latest row per question drop it.
-    Only the versions of touched questions and of their answers are read.
+    ``touched`` holds the question ids the batch can affect; ``relevant``
+    the current versions of those questions and of their answers, the only
+    rows a per-question result of theirs depends on.
     """
     touched = touched_questions(spark, changes, batch_id)
     log = _change_log(spark, changes).where(F.col("batch") <= batch_id)
     current = _posting(log.groupBy("id").agg(F.max("v").alias("v")))
     own = current.join(touched.withColumnRenamed("question_id", "id"), "id", "left_semi")
     answers = current.join(touched.withColumnRenamed("question_id", "parent_id"), "parent_id", "left_semi")
-    vectors = stream_question_vectors(own.unionByName(answers).distinct(), config)
-    return touched.join(vectors, "question_id", "left").select(
-        "question_id", "x", "y", F.col("x").isNotNull().alias("present"))
+    return touched, own.unionByName(answers).distinct()
 
 
-ASSIGN_SCHEMA = ("question_id bigint, x bigint, y bigint, centroid_id bigint, cx bigint, cy bigint, d2 bigint, "
-                 "present boolean, batch int")
-ASSIGN_COLUMNS = ["x", "y", "centroid_id", "cx", "cy", "d2"]
+def track_per_question(events: DataFrame, run: str, refresh: Callable[[DataFrame], DataFrame],
+                       columns: Sequence[tuple[str, str]]) -> DataFrame:
+    """Keep a per-question result current as the stream changes posts.
 
-
-def track_assignments(events: DataFrame, run: str, centroids, config: ClusterConfig) -> DataFrame:
-    """Keep every stream question assigned to its nearest centroid as its answers change.
-
-    Runs the version state over the available events; after each batch only
-    the questions it touched are reassigned, and their rows (or a removal
-    mark) go to that batch's folder under ``run/assignments``. Returns the
-    current assignments: the latest row of each question still present.
+    ``refresh(relevant)`` computes the result, keyed by ``question_id``, from
+    the current versions of some questions and their answers. After each
+    micro-batch it runs for the questions the batch touched only; their rows,
+    or a removal mark for a question that lost its row, go to that batch's
+    folder under ``run/results``. Restarting from the checkpoint replays a
+    batch into its own folder. Returns the latest row of every question
+    still present.
     """
     spark = events.sparkSession
     changes = f"{run}/changes"
+    names = [n for n, _ in columns]
 
-    def reassign(batch_id: int) -> None:
-        touched = refreshed_vectors(spark, changes, batch_id, config)
-        placed = assign_clusters(touched.where(F.col("present")), centroids, config)
-        gone = touched.where(~F.col("present")).select(
-            "question_id", *[F.lit(None).cast("bigint").alias(c) for c in ASSIGN_COLUMNS], F.lit(False).alias("present"))
-        rows = placed.select("question_id", *ASSIGN_COLUMNS, F.lit(True).alias("present")).unionByName(gone)
-        rows.write.mode("overwrite").parquet(f"{run}/assignments/batch={batch_id}")
+    def update(batch_id: int) -> None:
+        touched, relevant = touched_versions(spark, changes, batch_id)
+        result = refresh(relevant)
+        rows = touched.join(result, "question_id", "left").select(
+            "question_id", *names, F.col(names[0]).isNotNull().alias("present"))
+        rows.write.mode("overwrite").parquet(f"{run}/results/batch={batch_id}")
 
-    track_versions(events, changes, f"{run}/_checkpoint", reassign)
+    track_versions(events, changes, f"{run}/_checkpoint", update)
+    schema = ", ".join(["question_id bigint"] + [f"{n} {t}" for n, t in columns] + ["present boolean", "batch int"])
     try:
-        written = spark.read.schema(ASSIGN_SCHEMA).parquet(f"{run}/assignments")
+        written = spark.read.schema(schema).parquet(f"{run}/results")
     except AnalysisException:
-        return spark.createDataFrame([], ASSIGN_SCHEMA).drop("present", "batch")
-    latest = written.groupBy("question_id").agg(F.max(F.struct("batch", *ASSIGN_COLUMNS, "present")).alias("a"))
-    return latest.where(F.col("a.present")).select("question_id", *[F.col(f"a.{c}").alias(c) for c in ASSIGN_COLUMNS])
+        return spark.createDataFrame([], schema).drop("present", "batch")
+    latest = written.groupBy("question_id").agg(F.max(F.struct("batch", *names, "present")).alias("r"))
+    return latest.where(F.col("r.present")).select("question_id", *[F.col(f"r.{n}").alias(n) for n in names])
+
+
+ASSIGN_COLUMNS = [("x", "bigint"), ("y", "bigint"), ("centroid_id", "bigint"), ("cx", "bigint"), ("cy", "bigint"),
+                  ("d2", "bigint")]
+
+
+def track_assignments(events: DataFrame, run: str, centroids, config: ClusterConfig) -> DataFrame:
+    """Every stream question's nearest centroid, kept current as its answers change."""
+    def refresh(relevant: DataFrame) -> DataFrame:
+        vectors = stream_question_vectors(relevant, config)
+        return assign_clusters(vectors, centroids, config).select("question_id", *[n for n, _ in ASSIGN_COLUMNS])
+
+    return track_per_question(events, run, refresh, ASSIGN_COLUMNS)
+
+
+def track_high_scores(events: DataFrame, run: str) -> DataFrame:
+    """Every answered question's distinct answers and floored best current score, kept current."""
+    return track_per_question(events, run, stream_high_scores, [("n_answers", "bigint"), ("high_score", "int")])

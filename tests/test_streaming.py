@@ -129,3 +129,16 @@ def test_assignments_follow_answers_across_batches(spark):
     got = {r["question_id"]: (r["centroid_id"], r["y"]) for r in
            versions.track_assignments(stream(), run, centroids, config).collect()}
     assert got == {100: (1, 9)}
+
+
+def test_high_scores_follow_rescoring_across_batches(spark):
+    src = tempfile.mkdtemp(prefix="events-")
+    run = tempfile.mkdtemp(prefix="scores-")
+    write_batch(spark, src, "b1", BATCH_1)
+    stream = lambda: ev.event_stream(spark, f"{src}/*", base_path=src)
+    first = {r["question_id"]: (r["n_answers"], r["high_score"]) for r in versions.track_high_scores(stream(), run).collect()}
+    assert first == {100: (1, 9)}
+    # Made-up re-score: the answer's newest version drops its score to -5.
+    write_batch(spark, src, "b2", BATCH_2 + [event(7, 40, 1, 2, 101, parent=100, score=-5)])
+    got = {r["question_id"]: (r["n_answers"], r["high_score"]) for r in versions.track_high_scores(stream(), run).collect()}
+    assert got == {100: (2, 0), 200: (1, 4)}
