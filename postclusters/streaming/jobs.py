@@ -79,8 +79,10 @@ def stream_high_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_question_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Points of the questions created in the stream, updated for the questions each batch touches."""
     config = config_for(spark, folder)
-    return versions.stream_question_vectors(_versions(spark, folder), config)
+    return versions.track_question_vectors(ev.table_event_stream(spark, folder), scratch_path(spark, "stream_vectors"),
+                                           config)
 
 
 def stream_assign_questions(spark: SparkSession, folder: str, set_name: str = REPORT_SET) -> DataFrame:

@@ -205,3 +205,9 @@ def track_assignments(events: DataFrame, run: str, centroids, config: ClusterCon
 def track_high_scores(events: DataFrame, run: str) -> DataFrame:
     """Every answered question's distinct answers and floored best current score, kept current."""
     return track_per_question(events, run, stream_high_scores, [("n_answers", "bigint"), ("high_score", "int")])
+
+
+def track_question_vectors(events: DataFrame, run: str, config: ClusterConfig) -> DataFrame:
+    """Points of the stream's questions, kept current as their tags and answers change."""
+    return track_per_question(events, run, lambda relevant: stream_question_vectors(relevant, config),
+                              [("x", "bigint"), ("y", "bigint")])
