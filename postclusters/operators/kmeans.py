@@ -74,14 +74,6 @@ def collect_centroids(centroids: DataFrame) -> list[Centroid]:
     return sorted((int(r[0]), int(r[1]), int(r[2])) for r in rows)
 
 
-def _centroid_array_sql(centroids: Sequence[Centroid]) -> str:
-    """The centroids as one SQL array literal, built as text so the plan is made in one call."""
-    items = ",".join(
-        f"named_struct('centroid_id',{int(cid)}L,'cx',{int(cx)}L,'cy',{int(cy)}L)" for cid, cx, cy in centroids
-    )
-    return f"array({items})"
-
-
 def within_language(centroids: Sequence[Centroid], point_stats: dict, lang_spread: int) -> bool:
     """Whether a point's nearest centroid must lie on its own x.
 
@@ -117,24 +109,6 @@ def point_stats(points: DataFrame, max_x_values: int) -> dict:
     }
 
 
-def nearest_centroid(centroids: Sequence[Centroid], x: str, y: str, by_x: bool) -> Column:
-    """Struct ``d2, centroid_id, cx, cy`` of the nearest centroid; ties to the lowest id.
-
-    The centroids are inlined in the expression. ``x`` and ``y`` name the
-    point's columns; with ``by_x`` only the centroids on the point's own x
-    are searched.
-    """
-    if by_x:
-        groups: dict[int, list[Centroid]] = {}
-        for c in centroids:
-            groups.setdefault(c[1], []).append(c)
-        pairs = ",".join(f"{cx}L,{_centroid_array_sql(groups[cx])}" for cx in sorted(groups))
-        candidates = f"element_at(map({pairs}), `{x}`)"
-    else:
-        candidates = _centroid_array_sql(centroids)
-    return F.expr(_nearest_sql(candidates, x, y))
-
-
 def _nearest_sql(candidates: str, x: str, y: str) -> str:
     d2 = f"(`{x}` - c.cx) * (`{x}` - c.cx) + (`{y}` - c.cy) * (`{y}` - c.cy)"
     return (

@@ -59,6 +59,7 @@ def test_quarantine_reasons(spark):
     lines = lines_df(spark, list(bad) + good)
     rejected = {r["value"]: r["reason"] for r in dump.validate_post_lines(lines).collect()}
     assert rejected == bad
+    assert set(rejected.values()) == set(dump.LINE_REASONS)
     parsed = dump.parse_postings(lines).collect()
     assert len(parsed) == len(good)
     crlf = [r for r in parsed if r["tag"] == "Java\r"]

@@ -142,3 +142,18 @@ def test_high_scores_follow_rescoring_across_batches(spark):
     write_batch(spark, src, "b2", BATCH_2 + [event(7, 40, 1, 2, 101, parent=100, score=-5)])
     got = {r["question_id"]: (r["n_answers"], r["high_score"]) for r in versions.track_high_scores(stream(), run).collect()}
     assert got == {100: (2, 0), 200: (1, 4)}
+
+
+def test_stream_jobs_equal_batch_reading(spark, odd_dir):
+    from postclusters.sources.tables import read_post_events
+    from postclusters.streaming import jobs
+
+    batch = read_post_events(spark, odd_dir)
+    streamed = jobs.stream_dedupe_events(spark, odd_dir)
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.dropDuplicates(["event_id"]).collect()))
+    run = tempfile.mkdtemp(prefix="versions-")
+    versions.track_versions(ev.table_event_stream(spark, odd_dir), f"{run}/changes", f"{run}/ckpt")
+    compacted = versions.compact_versions(spark, f"{run}/changes", f"{run}/current")
+    expected = versions.latest_versions(batch).select("v.posting_type", "v.id", "v.accepted_answer_id",
+                                                      "v.parent_id", "v.score", "v.tag")
+    assert sorted(map(tuple, compacted.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
