@@ -16,9 +16,10 @@ potentially huge part. The rules:
 
 Execution: points are first collapsed to distinct ``(x, y, w)``, so a pass
 costs one aggregation over a table bounded by the distinct scores, not by
-the number of questions. The centroids travel inside the plan as a literal
-array, and each point picks its nearest centroid with ``array_min`` over
-that array, evaluated in place with no join and no shuffle. When every
+the number of questions. The centroids travel inside the plan as a constant
+map from model and x to candidate centroids, and each point picks its
+nearest candidate with ``array_min``, evaluated in place with no join and
+no shuffle; a fit pass is one SQL statement over the points. When every
 centroid sits on a language's x and all scores span less than the language
 spread, no centroid of another language can be nearest, so each point only
 searches the K centroids of its own language.
