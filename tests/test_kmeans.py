@@ -178,3 +178,22 @@ def test_choose_k_needs_two_candidates(spark):
     curve = spark.createDataFrame([(25, 1.0)], "k int, sse double")
     with pytest.raises(Exception):
         clustering.choose_k_signed(curve, 0.1).collect()
+
+
+def test_partitioning_does_not_change_the_fit(spark, real):
+    config, vectors, _ = real
+    k = 45
+    seeds = {k: kmeans.collect_centroids(seeding.sample_seeds(vectors, config, k))}
+    base = features.collapse_vectors(vectors)
+    results = [kmeans.fit_many(base.repartition(n, "y").cache(), seeds, config) for n in (1, 3, 8)]
+    assert all(r.centroids(k) == results[0].centroids(k) for r in results)
+    assert all(r.states[k].passes == results[0].states[k].passes for r in results)
+
+
+def test_cluster_sizes_sum_to_vector_count(spark, real):
+    config, vectors, plain = real
+    points, result = clustering.fit_vectors(vectors, config, [45])
+    summary = clustering.summarize(points, result.centroids(45), config, 45).collect()
+    assert sum(r["cluster_size"] for r in summary) == len(plain)
+    ranks = sorted(r["rank"] for r in summary)
+    assert ranks == list(range(1, len(summary) + 1))
