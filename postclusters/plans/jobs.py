@@ -72,6 +72,7 @@ def export_posting_lines(spark: SparkSession, folder: str) -> DataFrame:
 # --- postings quality ------------------------------------------------------
 
 def posting_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per posting type: rows, distinct ids, NULL parents and tags, and the score range."""
     return quality.posting_profile(read_posts(spark, folder))
 
 
@@ -83,86 +84,105 @@ def dedupe_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_question_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Question ids with two or more rows, with how many rows and distinct versions each has."""
     return quality.duplicate_question_ids(read_posts(spark, folder))
 
 
 def orphan_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer rows no question can take: no parent, or a parent without a question row."""
     return quality.orphan_answers(read_posts(spark, folder))
 
 
 def unmatched_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Question tags naming no language exactly, and the language each folds to."""
     return quality.unmatched_tags(read_posts(spark, folder), config_for(spark, folder))
 
 
 def answers_per_question(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer rows and distinct answers per question; 0 for unanswered ones."""
     return quality.answers_per_question(read_posts(spark, folder))
 
 
 def top_answered_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten questions with the most answer rows, with their tags."""
     return quality.top_answered_questions(read_posts(spark, folder))
 
 
 def unanswered_questions_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language: questions tagged with it and how many have no answer."""
     return quality.unanswered_questions_by_language(read_posts(spark, folder), config_for(spark, folder))
 
 
 def accepted_answer_outcome(spark: SparkSession, folder: str) -> DataFrame:
+    """For questions naming an accepted answer: whether it exists and whether it scored best."""
     return quality.accepted_answer_outcome(read_posts(spark, folder))
 
 
 # --- threads and vectors ---------------------------------------------------
 
 def select_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Question rows keyed by their id, repeats kept."""
     return threads.select_questions(read_posts(spark, folder))
 
 
 def select_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer rows keyed by the question they answer, repeats kept."""
     return threads.select_answers(read_posts(spark, folder))
 
 
 def join_questions_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every question row paired with every answer row naming it as parent."""
     return threads.join_questions_answers(read_posts(spark, folder))
 
 
 def group_threads(spark: SparkSession, folder: str) -> DataFrame:
+    """Each answered question with all its answers, sorted by id and score, in one row."""
     return threads.group_threads(read_posts(spark, folder))
 
 
 def question_high_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Best answer score of each answered question, floored at 0, with its tag."""
     return threads.question_high_score(read_posts(spark, folder))
 
 
 def encode_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored questions with the index of their language; unknown tags dropped."""
     config = config_for(spark, folder)
     scored = threads.question_high_score(read_posts(spark, folder))
     return features.encode_language(scored, config).select("question_id", "tag", "high_score", "lang_index")
 
 
 def vectorize_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Integer points (language index times the spread, best answer score) of answered questions."""
     return _vectors(spark, folder)[0]
 
 
 def check_vector_count(spark: SparkSession, folder: str, expected: int | None = None) -> DataFrame:
+    """The vector count against an expected one; a set and different count fails the job."""
     vectors, _ = _vectors(spark, folder)
     features.require_vector_count(vectors, expected)
     return features.check_vector_count(vectors, expected)
 
 
 def collapse_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct points with their multiplicities, the weighted form a fit runs on."""
     return features.collapse_vectors(_vectors(spark, folder)[0])
 
 
 def materialize_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The vectors written as a table split by language, replaced on every run."""
     vectors, config = _vectors(spark, folder)
     return features.materialize_vectors(vectors, config, scratch_path(spark, "vectors"))
 
 
 def language_high_score_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language: vectors and the sum, maximum and zero count of best scores."""
     vectors, config = _vectors(spark, folder)
     return quality.language_high_score_rollup(vectors, config)
 
 
 def high_score_histogram_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors per language and power-of-two score bucket."""
     vectors, config = _vectors(spark, folder)
     return quality.high_score_histogram_by_language(vectors, config)
 
@@ -170,11 +190,13 @@ def high_score_histogram_by_language(spark: SparkSession, folder: str) -> DataFr
 # --- seeding ---------------------------------------------------------------
 
 def sample_seeds(spark: SparkSession, folder: str) -> DataFrame:
+    """K = 45 starting centroids per language in hash order."""
     vectors, config = _vectors(spark, folder)
     return seeding.sample_seeds(vectors, config)
 
 
 def sample_seeds_with_replacement(spark: SparkSession, folder: str) -> DataFrame:
+    """Seeds of the languages with fewer than K vectors, drawn with replacement."""
     vectors, config = _vectors(spark, folder)
     return seeding.sample_seeds_with_replacement(vectors, config)
 
@@ -182,6 +204,7 @@ def sample_seeds_with_replacement(spark: SparkSession, folder: str) -> DataFrame
 # --- stored centroid sets --------------------------------------------------
 
 def assign_clusters(spark: SparkSession, folder: str, set_name: str = ONE_STEP_SET) -> DataFrame:
+    """Every vector with its nearest centroid of a stored set and the squared distance."""
     vectors, config = _vectors(spark, folder)
     return kmeans.assign_clusters(vectors, _stored(spark, folder, set_name), config).select(
         "question_id", "x", "y", "centroid_id", "cx", "cy", "d2"
@@ -195,16 +218,19 @@ def _stored_points(spark: SparkSession, folder: str, set_name: str):
 
 
 def update_centroids(spark: SparkSession, folder: str, set_name: str = ONE_STEP_SET) -> DataFrame:
+    """One k-means step from a stored set: each centroid's new value and cluster size."""
     points, cents, config = _stored_points(spark, folder, set_name)
     return kmeans.update_centroids(points, cents, config)
 
 
 def centroid_shift(spark: SparkSession, folder: str, set_name: str = ONE_STEP_SET) -> DataFrame:
+    """The summed squared move of one step from a stored set, and whether it converges."""
     points, cents, config = _stored_points(spark, folder, set_name)
     return kmeans.centroid_shift(kmeans.update_centroids(points, cents, config), config.eta)
 
 
 def clustering_sse(spark: SparkSession, folder: str, set_name: str = ONE_STEP_SET) -> DataFrame:
+    """Summed squared distance of the vectors to their nearest centroid of a stored set."""
     points, cents, config = _stored_points(spark, folder, set_name)
     return kmeans.clustering_sse(points, cents, config)
 
@@ -215,31 +241,37 @@ def _stored_labelled(spark: SparkSession, folder: str, set_name: str):
 
 
 def cluster_sizes(spark: SparkSession, folder: str, set_name: str = REPORT_SET) -> DataFrame:
+    """Vectors in each non-empty cluster of a stored centroid set."""
     labelled, _ = _stored_labelled(spark, folder, set_name)
     return report.cluster_sizes(labelled)
 
 
 def cluster_dominant_language(spark: SparkSession, folder: str, set_name: str = REPORT_SET) -> DataFrame:
+    """Each cluster's most frequent language and its floored share."""
     labelled, config = _stored_labelled(spark, folder, set_name)
     return report.cluster_dominant_language(labelled, config)
 
 
 def cluster_median_score(spark: SparkSession, folder: str, set_name: str = REPORT_SET) -> DataFrame:
+    """Exact median best score of each cluster."""
     labelled, _ = _stored_labelled(spark, folder, set_name)
     return report.cluster_median_score(labelled)
 
 
 def cluster_summary(spark: SparkSession, folder: str, set_name: str = REPORT_SET) -> DataFrame:
+    """One ranked row per cluster of a stored set: language, share, size and median."""
     labelled, config = _stored_labelled(spark, folder, set_name)
     return report.cluster_summary(labelled, config)
 
 
 def cluster_score_profile(spark: SparkSession, folder: str, set_name: str = REPORT_SET) -> DataFrame:
+    """Per cluster: size, minimum, maximum and mean score, and summed squared distance."""
     labelled, _ = _stored_labelled(spark, folder, set_name)
     return report.cluster_score_profile(labelled)
 
 
 def sse_by_language(spark: SparkSession, folder: str, set_name: str = REPORT_SET) -> DataFrame:
+    """Vectors and summed squared distance per language against a stored set."""
     labelled, config = _stored_labelled(spark, folder, set_name)
     return report.sse_by_language(labelled, config)
 
@@ -251,6 +283,7 @@ def language_cluster_spread(spark: SparkSession, folder: str, set_name: str = RE
 
 
 def write_cluster_report(spark: SparkSession, folder: str, set_name: str = REPORT_SET) -> DataFrame:
+    """The fixed-width report of a stored set's clusters, written beside its summary table."""
     labelled, config = _stored_labelled(spark, folder, set_name)
     summary = report.cluster_summary(labelled, config)
     return report.write_cluster_report(summary, scratch_path(spark, "report"))
@@ -267,12 +300,14 @@ def fit_kmeans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kmeans_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Trace of the K = 45 fit: every centroid's move on every pass, the total and the stop reason."""
     vectors, config = _vectors(spark, folder)
     _, result = clustering.fit_vectors(vectors, config, [config.k])
     return kmeans.history_frame(spark, result).drop("k")
 
 
 def fit_kmeans_warm_start(spark: SparkSession, folder: str, set_name: str = REPORT_SET) -> DataFrame:
+    """A fit continued from a stored centroid set under the usual pass and stop rules."""
     vectors, config = _vectors(spark, folder)
     points = features.weighted_points(vectors)
     result = kmeans.fit_kmeans(points, _stored(spark, folder, set_name), config)
@@ -280,6 +315,7 @@ def fit_kmeans_warm_start(spark: SparkSession, folder: str, set_name: str = REPO
 
 
 def fit_many_k(spark: SparkSession, folder: str) -> DataFrame:
+    """Final centroids of every candidate K, fitted together; each fit's passes are kept for resuming."""
     vectors, config = _vectors(spark, folder)
     state = scratch_path(spark, "fit_many_state")
     _, result = clustering.fit_vectors(vectors, config, config.k_values, state_dir=state)
@@ -288,18 +324,21 @@ def fit_many_k(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_summary_by_k(spark: SparkSession, folder: str) -> DataFrame:
+    """Per candidate K: passes, final shift, SSE, distinct centroids and why it stopped."""
     vectors, config = _vectors(spark, folder)
     points, result = clustering.fit_vectors(vectors, config, config.k_values)
     return clustering.fit_summary(points, result, config, config.k_values)
 
 
 def sse_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """SSE of each candidate K's full fit."""
     vectors, config = _vectors(spark, folder)
     points, result = clustering.fit_vectors(vectors, config, config.k_values)
     return clustering.sse_curve_of(points, result, config, config.k_values)
 
 
 def choose_k(spark: SparkSession, folder: str) -> DataFrame:
+    """K chosen by the elbow rule on signed SSE differences."""
     vectors, config = _vectors(spark, folder)
     points, result = clustering.fit_vectors(vectors, config, config.k_values)
     curve = clustering.sse_curve_of(points, result, config, config.k_values)
@@ -307,6 +346,7 @@ def choose_k(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def choose_k_drop_rule(spark: SparkSession, folder: str) -> DataFrame:
+    """K chosen at the first SSE drop below a tenth of the largest drop."""
     vectors, config = _vectors(spark, folder)
     points, result = clustering.fit_vectors(vectors, config, config.k_values)
     curve = clustering.sse_curve_of(points, result, config, config.k_values)
@@ -372,21 +412,25 @@ def clustering_study(spark: SparkSession, folder: str, expected: int | None = No
 # --- approximate statistics and general models -----------------------------
 
 def approx_answered_questions_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct answered questions per language."""
     vectors, config = _vectors(spark, folder)
     return approx.approx_answered_questions_by_language(vectors, config)
 
 
 def approx_high_score_quantiles_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language: exact count and approximate 50th, 90th and 99th percentile scores."""
     vectors, config = _vectors(spark, folder)
     return approx.approx_high_score_quantiles_by_language(vectors, config)
 
 
 def approx_cluster_median_score(spark: SparkSession, folder: str, set_name: str = REPORT_SET) -> DataFrame:
+    """Per cluster of a stored set: exact size and an approximate median score."""
     vectors, config = _vectors(spark, folder)
     return approx.approx_cluster_median_score(vectors, _stored(spark, folder, set_name), config)
 
 
 def approx_top_answered_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Threads holding at least 1 % of all answers, found from a sample and counted exactly."""
     return approx.approx_top_answered_questions(read_posts(spark, folder))
 
 
