@@ -174,3 +174,49 @@ def closed_hourly_windows(events: DataFrame, allowed_lateness: str = "1 hour") -
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                 "posting_type", "n_events")
     )
+
+
+HOURLY_SCHEMA = "window_start timestamp, window_end timestamp, posting_type int, n_events bigint, n_posts bigint"
+STAGED_SCHEMA = "event_id bigint, event_time timestamp, posting_type int, id bigint, hour bigint, batch int, day bigint"
+
+
+def track_hourly_activity(events: DataFrame, run: str) -> DataFrame:
+    """Hourly distinct events and posts per posting type, refreshed as the stream arrives.
+
+    Distinct on-time events are staged by day of event time. After each
+    micro-batch only the hours it touched are recounted, reading just their
+    days' partitions, and their rows go to that batch's folder; the latest
+    row of each hour and posting type is current. Late events, even for an
+    old hour, update only that hour.
+    """
+    spark = events.sparkSession
+    staged_path = f"{run}/staged"
+    hour = F.floor(F.unix_micros(F.col("event_time")) / F.lit(3_600_000_000)).cast("long")
+    clean = on_time_events(events).select("event_id", "event_time", "posting_type", "id", hour.alias("hour"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        out = f"{staged_path}/batch={batch_id}"
+        dated = batch.withColumn("day", F.floor(F.col("hour") / F.lit(24)).cast("long")).persist()
+        try:
+            # The hours of one micro-batch: at most its time span, a small list.
+            touched = dated.select("day", "hour").distinct().collect()
+            if not touched:
+                return
+            dated.repartition("day").write.mode("overwrite").partitionBy("day").parquet(out)
+        finally:
+            dated.unpersist()
+        days = sorted({r["day"] for r in touched})
+        hours = sorted({r["hour"] for r in touched})
+        staged = (spark.read.schema(STAGED_SCHEMA).parquet(staged_path)
+                  .where(F.col("day").isin(days) & F.col("hour").isin(hours)))
+        hourly_activity(staged).write.mode("overwrite").parquet(f"{run}/windows/batch={batch_id}")
+
+    run_available(clean, f"{run}/_checkpoint", sink)
+    try:
+        written = spark.read.schema(HOURLY_SCHEMA + ", batch int").parquet(f"{run}/windows")
+    except AnalysisException:
+        return spark.createDataFrame([], HOURLY_SCHEMA)
+    latest = written.groupBy("window_start", "posting_type").agg(
+        F.max(F.struct("batch", "window_end", "n_events", "n_posts")).alias("w"))
+    return latest.select("window_start", F.col("w.window_end").alias("window_end"), "posting_type",
+                         F.col("w.n_events").alias("n_events"), F.col("w.n_posts").alias("n_posts"))

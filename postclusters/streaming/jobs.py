@@ -21,7 +21,6 @@ from postclusters.streaming import versions
 REPORT_SET = "k45"
 
 LATE_SCHEMA = "event_id bigint, id bigint, event_time timestamp, arrival_time timestamp, lateness_seconds double"
-CLEAN_SCHEMA = "event_id bigint, event_time timestamp, posting_type int, id bigint"
 CLOSED_SCHEMA = "window_start timestamp, window_end timestamp, posting_type int, n_events bigint"
 
 
@@ -48,11 +47,8 @@ def late_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_hourly_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly distinct events and posts per posting type, late events left out."""
-    run = scratch_path(spark, "hourly")
-    clean = ev.on_time_events(ev.table_event_stream(spark, folder)).select("event_id", "event_time", "posting_type", "id")
-    ev.run_available(clean, f"{run}/_checkpoint", ev.batch_folder_sink(f"{run}/on_time"))
-    return ev.hourly_activity(ev.read_batches(spark, f"{run}/on_time", CLEAN_SCHEMA))
+    """Hourly distinct events and posts per posting type, late events left out, recounted per touched hour."""
+    return ev.track_hourly_activity(ev.table_event_stream(spark, folder), scratch_path(spark, "hourly"))
 
 
 def validate_post_events(spark: SparkSession, folder: str) -> DataFrame:

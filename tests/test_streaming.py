@@ -157,3 +157,16 @@ def test_stream_jobs_equal_batch_reading(spark, odd_dir):
     expected = versions.latest_versions(batch).select("v.posting_type", "v.id", "v.accepted_answer_id",
                                                       "v.parent_id", "v.score", "v.tag")
     assert sorted(map(tuple, compacted.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
+def test_hourly_activity_recounts_touched_hours(spark):
+    src = tempfile.mkdtemp(prefix="events-")
+    run = tempfile.mkdtemp(prefix="hourly-")
+    write_batch(spark, src, "b1", BATCH_1)
+    stream = lambda: ev.event_stream(spark, f"{src}/*", base_path=src)
+    first = {(r["posting_type"]): (r["n_events"], r["n_posts"]) for r in ev.track_hourly_activity(stream(), run).collect()}
+    assert first == {1: (1, 1), 2: (2, 1)}
+    # Made-up second delivery: more events for the same hour, one of them late.
+    write_batch(spark, src, "b2", BATCH_2)
+    got = {(r["posting_type"]): (r["n_events"], r["n_posts"]) for r in ev.track_hourly_activity(stream(), run).collect()}
+    assert got == {1: (2, 2), 2: (3, 2)}
