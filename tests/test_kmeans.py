@@ -147,6 +147,8 @@ def test_smaller_cap_is_prefix_of_fit(spark, real):
     points, full = clustering.fit_vectors(vectors, config, [k])
     _, capped = clustering.fit_vectors(vectors, config, [k], caps={k: 2})
     assert full.centroids_at(k, 2) == capped.centroids(k)
+    assert full.passes_at(k, 2) == capped.states[k].passes == 2
+    assert full.shift_at(k, 2) == capped.states[k].last_shift
 
 
 def test_equal_seeds_stay_equal(spark, real):
