@@ -95,3 +95,18 @@ def test_approx_cluster_medians(spark, medium_dir):
 def test_models_run_over_whole_tables(spark, small_dir, name):
     rows = getattr(jobs, name)(spark, small_dir).collect()
     assert rows
+
+
+def test_heavy_hitters_from_a_sample(spark, medium_dir, monkeypatch):
+    from postclusters.operators import approx
+
+    # Force the sampled path: far fewer sampled rows than answers.
+    monkeypatch.setattr(approx, "HEAVY_HITTER_SAMPLE_ROWS", 5_000)
+    con = duck_for(medium_dir)
+    counts = dict(con.execute(
+        "select parent_id, count(*) from posts where posting_type = 2 and parent_id is not null group by 1"
+    ).fetchall())
+    total = sum(counts.values())
+    got = {r["question_id"]: r["n_answers"] for r in jobs.approx_top_answered_questions(spark, medium_dir).collect()}
+    assert {q for q, n in counts.items() if n >= 0.01 * total} <= set(got)
+    assert all(counts[q] >= 0.005 * total and n == counts[q] for q, n in got.items())
