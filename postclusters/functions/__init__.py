@@ -3,7 +3,6 @@ seed hashing and report formatting. All are built-in Spark SQL functions,
 so they run inside whole-stage code generation."""
 
 from postclusters.functions.columns import (
-    INT32_RANGE,
     INT64_PATTERN,
     integer_field,
     is_integer_text,
@@ -13,11 +12,9 @@ from postclusters.functions.columns import (
     score_bucket,
     seed_rank_key,
     slot_hash,
-    struct_min_order,
 )
 
 __all__ = [
-    "INT32_RANGE",
     "INT64_PATTERN",
     "integer_field",
     "is_integer_text",
@@ -27,5 +24,4 @@ __all__ = [
     "score_bucket",
     "seed_rank_key",
     "slot_hash",
-    "struct_min_order",
 ]

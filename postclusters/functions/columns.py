@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 # An integer field of a dump line: optional sign, then ASCII digits only.
 # \z anchors at the very end: Java's $ would also accept a trailing line break.
 INT64_PATTERN = r"^[+-]?[0-9]+\z"
-INT32_RANGE = (-(2**31), 2**31 - 1)
 
 
 def is_integer_text(field: Column) -> Column:
@@ -62,8 +61,3 @@ def score_bucket(y: Column) -> Column:
 def report_line(median_score: Column, language: Column, cluster_size: Column) -> Column:
     """One fixed-width report line: median in 7, two spaces, language in 17, a space, size in 7."""
     return F.format_string("%7d  %-17s %7d", median_score, language, cluster_size)
-
-
-def struct_min_order(*cols: str) -> Column:
-    """A struct whose minimum picks the row smallest by ``cols``, nulls first."""
-    return F.struct(*[F.col(c) for c in cols])
