@@ -40,7 +40,7 @@ def scan_posting_lines(spark: SparkSession, path: str) -> DataFrame:
     has_partition_name = "source_file" in raw.columns
     located = raw.select(
         "value",
-        (F.col("source_file") if has_partition_name else F.col("_metadata.file_name")).alias("source_file"),
+        (F.col("source_file") if has_partition_name else F.col("_metadata.file_name")).cast("string").alias("source_file"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
