@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from postclusters.llm.bpe import encode_texts
 from postclusters.llm.language import fit_language, language
+from postclusters.llm.licenses import scan_licenses
+from postclusters.llm.packing import pack
 from postclusters.llm.pieces import count_pieces
 from postclusters.llm.pivots import near_duplicate_vectors
 from postclusters.llm.quality import fit_quality, statistics
@@ -93,3 +95,27 @@ def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
     Columns: vec_id, n_links, component_id, kept.
     """
     return near_duplicate_vectors(table(spark, folder, "embeddings"))
+
+
+def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document: counted phrases with their places, and labels.
+
+    Columns: doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score.
+    """
+    found = scan_licenses(table(spark, folder, "documents"))
+    base = F.filter("matches", lambda m: m["base"])
+    labels = lambda matches: F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")
+    starts = F.col("base")["start"].cast("array<bigint>")
+    return found.withColumn("base", base).select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(F.col("base")).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max(F.col("matches")["share"]), F.lit(0.0)).alias("score"))
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens in training batches of similar length.
+
+    Columns: doc_id, start, length, bucket, batch.
+    """
+    return pack(materialize(count_pieces(table(spark, folder, "documents"))))
