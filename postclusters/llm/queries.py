@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from postclusters.llm.bpe import encode_texts
+from postclusters.llm.katz import fit_katz, score_texts
 from postclusters.llm.language import fit_language, language
 from postclusters.llm.licenses import scan_licenses
 from postclusters.llm.packing import pack
@@ -119,3 +120,15 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     Columns: doc_id, start, length, bucket, batch.
     """
     return pack(materialize(count_pieces(table(spark, folder, "documents"))))
+
+
+def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document under a word model learned from nine tenths of them.
+
+    Columns: doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score.
+    """
+    docs = table(spark, folder, "documents")
+    model = fit_katz(docs.where(part(10) != 0))
+    return score_texts(docs, model).select(
+        "doc_id", (part(10) == 0).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
