@@ -23,6 +23,8 @@ MARK = "▁"  # how sentencepiece writes a space
 # Pre-tokens one worker remembers; beyond it the memory is emptied and refilled.
 REMEMBERED = 600_000
 
+runs = re.compile(r"\n[^ \n]*| +[^ \n]*").findall
+
 
 class PieceCounter:
     """Counts a model's pieces per pre-token. Sent to workers as the model file's bytes.
@@ -43,32 +45,37 @@ class PieceCounter:
 
     @cached_property
     def known(self) -> dict[str, int]:
-        return {" ": 1}
+        return {"": 1}
 
     @cached_property
-    def pretokens(self):
-        """Finds the pre-tokens: a line feed or a run of spaces, with what follows up to the next."""
+    def separable(self) -> bool:
+        """Whether no piece spans a line feed or the start of a run of spaces."""
         p = self.processor
         pieces = [p.id_to_piece(i) for i in range(p.get_piece_size()) if not (p.is_control(i) or p.is_byte(i))]
-        if any(len(x) > 1 and "\n" in x or re.search(f"[^{MARK}]{MARK}", x) for x in pieces):
-            return re.compile(r"(?s).+").findall
-        return re.compile(r"\n[^ \n]*| +[^ \n]*").findall
+        return not any(len(x) > 1 and "\n" in x or re.search(f"[^{MARK}]{MARK}", x) for x in pieces)
+
+    def pretokens(self, text: str) -> list[str]:
+        """A text in parts that no piece spans: each begins with a line feed or a space, which is left out."""
+        if not self.separable:
+            return [text]
+        if "  " in text or " \n" in text or text[0] == " ":
+            return [t[t[0] == " " :] for t in runs(" " + text)]
+        return text.replace("\n", " \n").split(" ")
 
     def count(self, text: str | None) -> int:
         if not text:
             return 0
-        frequencies = Counter(self.pretokens(" " + text.replace(MARK, " ")))
+        frequencies = Counter(self.pretokens(text.replace(MARK, " ")))
         known = self.known
         pieces = [*map(known.get, frequencies)]
         if None in pieces:
             if len(known) > REMEMBERED:
                 known.clear()
-                known[" "] = 1
+                known[""] = 1
             new = [t for t in frequencies if t not in known]
-            # The model puts one space in front of its input: a pre-token that begins with one
-            # gives it up; one that begins with a line feed has a piece too many.
-            encoded = self.processor.encode([t[1:] if t[0] == " " else t for t in new], num_threads=1)
-            known.update((t, len(ids) - (t[0] != " ")) for t, ids in zip(new, encoded))
+            # The model puts a space in front of its input, which is one piece too many before a line feed.
+            encoded = self.processor.encode(new, num_threads=1)
+            known.update((t, len(ids) - (t[0] == "\n" and self.separable)) for t, ids in zip(new, encoded))
             pieces = map(known.__getitem__, frequencies)
         return sum(map(mul, frequencies.values(), pieces))
 
