@@ -20,9 +20,6 @@ DEFAULT_LANGUAGES: tuple[str, ...] = (
 # Candidate centroid counts per language compared by the K sweep.
 DEFAULT_K_VALUES: tuple[int, ...] = (25, 30, 35, 40, 45, 50, 55)
 
-# A dimension table with more rows than this is not a language list.
-MAX_LANGUAGES = 10_000
-
 
 @dataclass(frozen=True)
 class ClusterConfig:

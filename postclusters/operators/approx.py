@@ -23,8 +23,6 @@ from postclusters.operators.threads import select_answers
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
-# Sampled rows that keep a 1 % thread's sampled share far from the cut.
-HEAVY_HITTER_SAMPLE_ROWS = 2_000_000
 
 
 def approx_answered_questions_by_language(vectors: DataFrame, config: ClusterConfig) -> DataFrame:
@@ -55,31 +53,17 @@ def approx_cluster_median_score(vectors: DataFrame, centroids: Sequence[Centroid
     )
 
 
-def approx_top_answered_questions(posts: DataFrame, share: float = 0.01, seed: int = 0) -> DataFrame:
+def approx_top_answered_questions(posts: DataFrame, share: float = 0.01) -> DataFrame:
     """Threads holding at least ``share`` of all answer rows, with their answer counts.
 
-    A seeded Bernoulli sample names the candidates: parents whose sampled
-    share reaches half of ``share``. Only about ``2 / share`` parents can do
-    so, so the candidate list is tiny, and adaptive execution broadcasts it
-    at run time once its size is known; their answers are then counted
-    exactly over all rows. Threads below half the share are never returned.
+    The counts are exact: partial aggregation folds a hot thread into one row
+    per task, so nothing is gained by estimating them.
     """
     answers = select_answers(posts).select("question_id")
-    total = answers.count()
-    if total == 0:
-        return posts.sparkSession.createDataFrame([], "question_id bigint, n_answers bigint")
-    fraction = min(1.0, HEAVY_HITTER_SAMPLE_ROWS / total)
-    sample = answers.sample(withReplacement=False, fraction=fraction, seed=seed) if fraction < 1.0 else answers
-    sampled = sample.groupBy("question_id").agg(F.count(F.lit(1)).alias("n"))
-    cut = max(1.0, share * 0.5 * total * fraction)
-    candidates = sampled.where(F.col("n") >= F.lit(cut)).select("question_id")
-    exact = (
-        answers.join(candidates, "question_id", "left_semi")
-        .groupBy("question_id")
+    return (
+        answers.groupBy("question_id")
         .agg(F.count(F.lit(1)).alias("n_answers"))
-    )
-    return exact.where(F.col("n_answers") >= F.lit(share * 0.75 * total)).select(
-        "question_id", F.col("n_answers").cast("long").alias("n_answers")
+        .where(F.col("n_answers") >= F.lit(share * answers.count()))
     )
 
 

@@ -27,6 +27,7 @@ searches the K centroids of its own language.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 
@@ -42,9 +43,6 @@ from pyspark.sql import types as T
 
 from postclusters.config import ClusterConfig
 
-# A centroid table larger than this is not a model but data.
-MAX_CENTROIDS = 1_000_000
-
 CENTROID_SCHEMA = T.StructType([
     T.StructField("centroid_id", T.LongType(), False),
     T.StructField("cx", T.LongType(), False),
@@ -66,10 +64,8 @@ Centroid = tuple[int, int, int]
 
 
 def collect_centroids(centroids: DataFrame) -> list[Centroid]:
-    """Bring a centroid table to the driver, sorted by id, after checking its size."""
-    rows = centroids.select("centroid_id", "cx", "cy").limit(MAX_CENTROIDS + 1).collect()
-    if len(rows) > MAX_CENTROIDS:
-        raise ValueError(f"a centroid set may hold at most {MAX_CENTROIDS} rows")
+    """Bring a centroid set, which is a model, to the driver, sorted by id."""
+    rows = centroids.select("centroid_id", "cx", "cy").collect()
     if not rows:
         raise ValueError("the centroid set is empty")
     return sorted((int(r[0]), int(r[1]), int(r[2])) for r in rows)
@@ -353,8 +349,9 @@ def fit_many(points: DataFrame, seeds: dict[int, list[Centroid]], config: Cluste
     Each pass runs one Spark aggregation that assigns every point once per
     unfinished K and sums the clusters of all of them; each K then stops on
     its own rule, so the result for one K equals fitting it alone. With
-    ``state_dir`` every finished pass is written there, and a rerun resumes
-    from the last pass written with the same result.
+    ``state_dir`` every finished pass is written there, and a rerun over the
+    same points, seeds and rules resumes from the last complete pass with the
+    same result. Runs that differ in any of these don't see each other's passes.
     """
     spark = points.sparkSession
     caps = caps or {}
@@ -364,6 +361,7 @@ def fit_many(points: DataFrame, seeds: dict[int, list[Centroid]], config: Cluste
         cents = sorted(cents)
         states[k] = FitState(k=k, cap=caps.get(k, config.max_iterations), centroids=cents, _eta=config.eta)
     if state_dir is not None:
+        state_dir = f"{state_dir}/{_fit_digest(points, states, config)}"
         _resume(spark, state_dir, states, config.eta)
 
     view = f"fit_points_{uuid.uuid4().hex}"
@@ -439,36 +437,40 @@ def _save_pass(spark: SparkSession, state_dir: str, rows: list[tuple]) -> None:
     _history_table(spark, rows).write.mode("overwrite").parquet(path)
 
 
+def _fit_digest(points: DataFrame, states: dict[int, FitState], config: ClusterConfig) -> str:
+    """Names a fit by everything that decides its passes: points, seeds and stop rule.
+
+    The pass cap is not part of it: a fit under a smaller cap is the beginning of the same fit.
+    """
+    rows, total = points.select(F.xxhash64("x", "y", "w").cast("decimal(38,0)").alias("h")).agg(
+        F.count("h"), F.sum("h")).first()
+    rules = [(k, s.centroids) for k, s in sorted(states.items())]
+    return hashlib.sha256(repr((rows, total, rules, config.eta, config.lang_spread)).encode()).hexdigest()[:24]
+
+
 def _resume(spark: SparkSession, state_dir: str, states: dict[int, FitState], eta: float) -> None:
-    """Restore every K's state from the passes an earlier run wrote to ``state_dir``."""
+    """Bring all K to the last pass that an earlier run of this fit wrote completely.
+
+    A pass counts only if every K that was still running has a row for each of
+    its centroids, starting from the values of the pass before.
+    """
     try:
         saved = spark.read.schema(HISTORY_SCHEMA).parquet(state_dir)
     except AnalysisException:
         return
-    rows = saved.select(*HISTORY_SCHEMA.fieldNames()).collect()
-    by_k: dict[int, list[tuple]] = {}
-    for r in rows:
-        by_k.setdefault(int(r[0]), []).append(tuple(int(v) for v in r))
-    for k, hist in by_k.items():
-        s = states.get(k)
-        if s is None:
-            continue
-        passes = sorted({h[1] for h in hist})
-        # Keep only the unbroken run of passes 1, 2, ... that was written.
-        done_upto = 0
-        for p in passes:
-            if p != done_upto + 1:
-                break
-            done_upto = p
-        if done_upto == 0:
-            continue
-        hist = sorted(h for h in hist if h[1] <= done_upto)
-        last = [h for h in hist if h[1] == done_upto]
-        s.history = hist
-        s.passes = done_upto
-        s.centroids = sorted((h[2], h[5], h[6]) for h in last)
-        s.last_shift = float(sum(h[7] for h in last))
-        s.done = s.last_shift < eta or done_upto >= s.cap
+    passes: dict[tuple[int, int], list[tuple]] = {}
+    for r in saved.select(*HISTORY_SCHEMA.fieldNames()).collect():
+        passes.setdefault((int(r[0]), int(r[1])), []).append(tuple(int(v) for v in r))
+    while running := [s for s in states.values() if not s.done]:
+        found = {s.k: sorted(passes.get((s.k, s.passes + 1), [])) for s in running}
+        if any([h[2:5] for h in found[s.k]] != s.centroids for s in running):
+            return
+        for s in running:
+            s.history.extend(found[s.k])
+            s.passes += 1
+            s.centroids = [(h[2], h[5], h[6]) for h in found[s.k]]
+            s.last_shift = float(sum(h[7] for h in found[s.k]))
+            s.done = s.last_shift < eta or s.passes >= s.cap
 
 
 def fit_kmeans(points: DataFrame, seeds: Iterable[Centroid], config: ClusterConfig,

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postclusters.session import materialize
 from postclusters.config import ClusterConfig
 from postclusters.functions import language_index, language_name, score_bucket
 from postclusters.operators.threads import ANSWER, QUESTION, chosen_questions, select_answers
@@ -57,11 +58,10 @@ def orphan_answers(posts: DataFrame) -> DataFrame:
         F.col("id").alias("answer_id"), "parent_id", "score"
     )
     parentless = answers.where(F.col("parent_id").isNull()).withColumn("reason", F.lit("no_parent"))
-    missing = (
-        answers.where(F.col("parent_id").isNotNull())
-        .join(question_ids(posts), F.col("parent_id") == F.col("question_id"), "left_anti")
-        .withColumn("reason", F.lit("missing_question"))
-    )
+    # Distinct parents first, and written: the answers then meet a plain table, so Spark can split a hot thread.
+    parents = answers.where(F.col("parent_id").isNotNull()).select("parent_id").distinct()
+    absent = materialize(parents.join(question_ids(posts), F.col("parent_id") == F.col("question_id"), "left_anti"))
+    missing = answers.join(absent, "parent_id").select(*answers.columns, F.lit("missing_question").alias("reason"))
     return parentless.unionByName(missing)
 
 

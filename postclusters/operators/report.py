@@ -117,7 +117,7 @@ def write_cluster_report(summary: DataFrame, output: str) -> DataFrame:
     lines = report_lines(summary)
     header = spark.createDataFrame([(-len(REPORT_HEADER) + i, t) for i, t in enumerate(REPORT_HEADER)],
                                    "rank int, line string")
-    (header.unionByName(lines).orderBy("rank").coalesce(1).select("line")
+    (header.unionByName(lines).repartition(1).sortWithinPartitions("rank").select("line")
         .write.mode("overwrite").option("lineSep", "\n").text(f"{output}/report"))
     summary.write.mode("overwrite").parquet(f"{output}/summary")
     return lines

@@ -49,18 +49,22 @@ def _stored(spark: SparkSession, folder: str, set_name: str) -> list[kmeans.Cent
 # --- dump lines ------------------------------------------------------------
 
 def parse_postings(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed postings of the valid dump lines."""
-    return dump.parse_postings(read_post_lines(spark, folder))
+    """Typed postings of the valid dump lines; the others go to a quarantine beside them."""
+    return load_posts_table(spark, folder)
 
 
-def validate_post_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Invalid dump lines with the first grammar rule each breaks."""
-    return dump.validate_post_lines(read_post_lines(spark, folder))
+def validate_post_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Invalid dump lines with the first grammar rule each breaks, written to ``output`` and read back."""
+    output = output or scratch_path(spark, "quarantine")
+    rejected = dump.validate_post_lines(read_post_lines(spark, folder))
+    rejected.write.mode("overwrite").parquet(output)
+    return spark.read.schema(rejected.schema).parquet(output)
 
 
-def load_posts_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest dump lines into a typed table and a quarantine; the table as read back."""
-    postings, _ = dump.load_posts_table(read_post_lines(spark, folder), scratch_path(spark, "posts_table"))
+def load_posts_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Ingest dump lines into a typed table and a quarantine under ``output``; the table as read back."""
+    output = output or scratch_path(spark, "posts_table")
+    postings, _ = dump.load_posts_table(read_post_lines(spark, folder), output)
     return postings
 
 
@@ -291,11 +295,17 @@ def write_cluster_report(spark: SparkSession, folder: str, set_name: str = REPOR
 
 # --- fits ------------------------------------------------------------------
 
-def fit_kmeans(spark: SparkSession, folder: str) -> DataFrame:
-    """Final centroids of the K = 45 fit from hash seeds; its passes are kept for resuming."""
+def fit_kmeans(spark: SparkSession, folder: str, state_dir: str | None = None, **parameters) -> DataFrame:
+    """Final centroids of a fit from hash seeds, K = 45 unless ``parameters`` of the config say otherwise.
+
+    Finished passes are kept under ``state_dir``, where a rerun after a stop
+    takes them up again, and the whole trace in its ``history`` folder.
+    """
     vectors, config = _vectors(spark, folder)
-    state = scratch_path(spark, "fit_state")
-    _, result = clustering.fit_vectors(vectors, config, [config.k], state_dir=state)
+    config = config.with_(**parameters)
+    state = state_dir or scratch_path(spark, "fit_state")
+    _, result = clustering.fit_vectors(vectors, config, [config.k], state_dir=f"{state}/passes")
+    kmeans.history_frame(spark, result).drop("k").write.mode("overwrite").parquet(f"{state}/history")
     return kmeans.centroids_frame(spark, result.centroids(config.k))
 
 
@@ -314,10 +324,15 @@ def fit_kmeans_warm_start(spark: SparkSession, folder: str, set_name: str = REPO
     return kmeans.centroids_frame(spark, result.centroids(config.k))
 
 
-def fit_many_k(spark: SparkSession, folder: str) -> DataFrame:
-    """Final centroids of every candidate K, fitted together; each fit's passes are kept for resuming."""
+def fit_many_k(spark: SparkSession, folder: str, state_dir: str | None = None, **parameters) -> DataFrame:
+    """Final centroids of every candidate K, fitted together.
+
+    Finished passes are kept under ``state_dir``, where a rerun after a stop
+    takes them up again; ``parameters`` are those of the config.
+    """
     vectors, config = _vectors(spark, folder)
-    state = scratch_path(spark, "fit_many_state")
+    config = config.with_(**parameters)
+    state = state_dir or scratch_path(spark, "fit_many_state")
     _, result = clustering.fit_vectors(vectors, config, config.k_values, state_dir=state)
     rows = [(k, cid, cx, cy) for k in config.k_values for cid, cx, cy in result.centroids(k)]
     return spark.createDataFrame(rows, "k int, centroid_id long, cx long, cy long")
@@ -402,6 +417,19 @@ def cluster_postings(spark: SparkSession, folder: str, expected: int | None = No
     return clustering.cluster_vectors(vectors, config, output=scratch_path(spark, "cluster_postings"))
 
 
+def cluster_dump_folder(spark: SparkSession, path: str, config: ClusterConfig = ClusterConfig(),
+                        output: str | None = None) -> DataFrame:
+    """From a folder of dump files to the ranked cluster report.
+
+    ``config`` holds the languages, spread, K, stop threshold and pass cap. The
+    typed postings, the quarantine of invalid lines with their file and line
+    number, and the fixed-width report are written under ``output``.
+    """
+    output = output or scratch_path(spark, "cluster_dump_folder")
+    postings, _ = dump.load_posts_table(dump.scan_posting_lines(spark, path), f"{output}/postings")
+    return clustering.cluster_vectors(features.vectorize_questions(postings, config), config, output=f"{output}/clusters")
+
+
 def clustering_study(spark: SparkSession, folder: str, expected: int | None = None) -> DataFrame:
     """The whole study from dump lines, every report and side output written."""
     vectors, config, _ = _line_vectors(spark, folder)
@@ -430,7 +458,7 @@ def approx_cluster_median_score(spark: SparkSession, folder: str, set_name: str
 
 
 def approx_top_answered_questions(spark: SparkSession, folder: str) -> DataFrame:
-    """Threads holding at least 1 % of all answers, found from a sample and counted exactly."""
+    """Threads holding at least 1 % of all answers, counted exactly."""
     return approx.approx_top_answered_questions(read_posts(spark, folder))
 
 

@@ -24,6 +24,8 @@ LINE_REASONS = (
     "bad_score",
 )
 
+LOADED_SCHEMA = ("posting_type int, id bigint, accepted_answer_id bigint, parent_id bigint, score int, tag string, "
+                 "source_file string, line_no bigint, value string, reason string, kind string")
 POSTING_COLUMNS = ["posting_type", "id", "accepted_answer_id", "parent_id", "score", "tag"]
 
 
@@ -35,6 +37,9 @@ def scan_posting_lines(spark: SparkSession, path: str) -> DataFrame:
     counted, the counts are summed over the earlier splits of the same file,
     and a row's position inside its split is added. When the folder is laid
     out as ``source_file=<name>`` partitions, that name is the source file.
+
+    Spark's reader leaves out a byte-order mark at the start of a file. Where a
+    file has three bytes more than its lines, the mark is put back.
     """
     raw = spark.read.option("lineSep", "\n").text(path)
     has_partition_name = "source_file" in raw.columns
@@ -43,19 +48,25 @@ def scan_posting_lines(spark: SparkSession, path: str) -> DataFrame:
         (F.col("source_file") if has_partition_name else F.col("_metadata.file_name")).cast("string").alias("source_file"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_size").alias("_size"),
         F.monotonically_increasing_id().alias("_pos"),
     )
     splits = located.groupBy("_path", "_block").agg(
-        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows")
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows"),
+        F.sum(F.octet_length("value") + 1).alias("_bytes"), F.first("_size").alias("_size"),
     )
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+    # The last line may lack its line feed, so a file without a mark has at most one byte less.
+    splits = splits.withColumn("_marked", F.sum("_bytes").over(Window.partitionBy("_path")) < F.col("_size") - 1)
+    line_no = F.col("_offset") + F.col("_pos") - F.col("_first") + 1
     return (
-        located.join(splits.select("_path", "_block", "_first", "_offset"), ["_path", "_block"])
+        located.join(splits.select("_path", "_block", "_first", "_offset", "_marked"), ["_path", "_block"])
         .select(
-            "value",
+            F.when(F.col("_marked") & (line_no == 1), F.concat(F.lit("\ufeff"), "value"))
+            .otherwise(F.col("value")).alias("value"),
             "source_file",
-            (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long").alias("line_no"),
+            line_no.cast("long").alias("line_no"),
         )
     )
 
@@ -141,7 +152,7 @@ def load_posts_table(lines: DataFrame, output: str) -> tuple[DataFrame, DataFram
 def read_loaded_postings(spark: SparkSession, output: str) -> DataFrame:
     """The typed postings table written by :func:`load_posts_table`."""
     return (
-        spark.read.option("basePath", output).parquet(output)
+        spark.read.schema(LOADED_SCHEMA).option("basePath", output).parquet(output)
         .where(F.col("kind") == "posting")
         .select(*POSTING_COLUMNS, "source_file", "line_no")
     )
@@ -150,7 +161,7 @@ def read_loaded_postings(spark: SparkSession, output: str) -> DataFrame:
 def read_loaded_quarantine(spark: SparkSession, output: str) -> DataFrame:
     """The quarantine written by :func:`load_posts_table`."""
     return (
-        spark.read.option("basePath", output).parquet(output)
+        spark.read.schema(LOADED_SCHEMA).option("basePath", output).parquet(output)
         .where(F.col("kind") == "quarantine")
         .select("source_file", "line_no", "value", "reason")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postclusters.config import MAX_LANGUAGES, ClusterConfig
+from postclusters.config import ClusterConfig
 
 POSTING_FIELDS = ["posting_type", "id", "accepted_answer_id", "parent_id", "score", "tag"]
 
@@ -76,18 +76,14 @@ def read_centroid_set(spark: SparkSession, folder: str, set_name: str) -> DataFr
 def read_languages(spark: SparkSession, folder: str) -> tuple[str, ...]:
     """The language list in index order.
 
-    The table is a fixed dimension; its size is checked before it is
-    brought to the driver, where it becomes a literal of every plan.
+    The table is a fixed dimension: it becomes a literal of every plan.
     """
     rows = (
         spark.read.parquet(table_path(folder, "languages"))
         .select("lang_index", "language")
         .orderBy("lang_index")
-        .limit(MAX_LANGUAGES + 1)
         .collect()
     )
-    if len(rows) > MAX_LANGUAGES:
-        raise ValueError(f"languages table holds more than {MAX_LANGUAGES} rows")
     indexes = [r["lang_index"] for r in rows]
     if indexes != list(range(len(rows))):
         raise ValueError("languages must be indexed 0, 1, 2, ... without gaps")

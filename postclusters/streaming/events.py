@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postclusters.session import materialize
 from postclusters.sources.tables import EVENT_SCHEMA, POSTING_FIELDS
 
 EVENT_COLUMNS = ["event_id", "event_time", "arrival_time", *POSTING_FIELDS]
@@ -137,10 +138,15 @@ def validate_events(events: DataFrame) -> DataFrame:
     question of the stream that happened before that question's first event.
     Late arrival alone is not a rule.
     """
-    distinct = events.dropDuplicates(["event_id"])
-    first_question = (
-        distinct.where(F.col("posting_type") == 1)
-        .groupBy(F.col("id").alias("parent_id"))
+    # Only answers look for a question; other events get keys of their own, so none gathers them.
+    # The questions are written first: answers then meet a plain table, and Spark can split a hot thread.
+    own = F.xxhash64("event_id")
+    distinct = events.dropDuplicates(["event_id"]).withColumn(
+        "asked", F.when(F.col("posting_type") == 2, F.col("parent_id"))).withColumn(
+        "key", F.coalesce("asked", own))
+    first_question = materialize(
+        events.where(F.col("posting_type") == 1)
+        .groupBy(F.col("id").alias("key"))
         .agg(F.min("event_time").alias("question_first"))
     )
     reason = (
@@ -150,7 +156,7 @@ def validate_events(events: DataFrame) -> DataFrame:
               F.lit("answer_before_question"))
     )
     return (
-        distinct.join(first_question, "parent_id", "left")
+        distinct.join(first_question, "key", "left")
         .select("event_id", "id", "posting_type", "event_time", "arrival_time", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )

@@ -14,9 +14,16 @@ from pyspark.sql import functions as F
 
 from postclusters.operators import features, kmeans, report
 from postclusters.session import scratch_path
-from postclusters.sources.tables import EVENT_SCHEMA, config_for, read_centroid_set, read_posts
+from postclusters.sources.tables import (
+    EVENT_SCHEMA,
+    config_for,
+    read_centroid_set,
+    read_languages,
+    read_post_events,
+    read_posts,
+)
 from postclusters.streaming import events as ev
-from postclusters.streaming import versions
+from postclusters.streaming import history, versions
 
 REPORT_SET = "k45"
 
@@ -123,3 +130,16 @@ def stream_closed_windows(spark: SparkSession, folder: str) -> DataFrame:
     ev.run_available(ev.closed_hourly_windows(ev.table_event_stream(spark, folder)), f"{run}/_checkpoint",
                      ev.batch_folder_sink(f"{run}/windows"))
     return ev.read_batches(spark, f"{run}/windows", CLOSED_SCHEMA)
+
+
+def post_version_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every version of every post with its time of validity, written as a table and read back."""
+    versions = history.post_version_history(read_post_events(spark, folder))
+    output = output or scratch_path(spark, "version_history")
+    versions.write.mode("overwrite").parquet(output)
+    return spark.read.schema(versions.schema).parquet(output)
+
+
+def first_answer_delay_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language: questions, answered ones, and the median seconds until the first answer."""
+    return history.first_answer_delay_by_language(read_post_events(spark, folder), read_languages(spark, folder))

@@ -4,6 +4,7 @@ resuming, and a plain-Python fit over real vectors."""
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 import pytest
 
@@ -141,6 +142,22 @@ def test_resume_after_stop_gives_same_fit(spark, real):
     assert len(resumed.states[k].history) == len(fresh.states[k].history)
 
 
+def test_incomplete_or_foreign_state_is_not_resumed(spark, real):
+    config, vectors, _ = real
+    k = 3
+    state = tempfile.mkdtemp(prefix="fit-state-")
+    points = features.weighted_points(vectors)
+    seeds = {k: kmeans.collect_centroids(seeding.sample_seeds(vectors, config, k))}
+    fresh = kmeans.fit_many(points, seeds, config)
+    kmeans.fit_many(points, seeds, config, caps={k: 2}, state_dir=state)
+    # Lose one file of the last pass, as when a stop hits while the pass is published.
+    min(Path(state).glob("*/pass=00002/part-*.parquet")).unlink()
+    assert kmeans.fit_many(points, seeds, config, state_dir=state).centroids(k) == fresh.centroids(k)
+    other = {k: [(i, x, y + 1) for i, x, y in seeds[k]]}
+    assert (kmeans.fit_many(points, other, config, state_dir=state).centroids(k)
+            == kmeans.fit_many(points, other, config).centroids(k))
+
+
 def test_smaller_cap_is_prefix_of_fit(spark, real):
     config, vectors, _ = real
     k = 45

@@ -108,3 +108,41 @@ def test_load_is_idempotent(spark):
     again, quarantine = dump.load_posts_table(lines, out)
     assert again.count() == n == 14
     assert quarantine.count() == 2
+
+
+def test_mark_at_the_start_of_a_file_is_kept(spark, tmp_path):
+    # Made up: one file begins with a byte-order mark, one does not; one lacks its last line feed.
+    (tmp_path / "marked.csv").write_bytes("\ufeff1,1,,,0,Java\n1,2,,,0,Java\n".encode())
+    (tmp_path / "plain.csv").write_bytes(b"1,3,,,0,Java\n1,4,,,0,Java")
+    rows = {(r["source_file"], r["line_no"]): r["value"] for r in dump.scan_posting_lines(spark, str(tmp_path)).collect()}
+    assert rows == {("marked.csv", 1): "\ufeff1,1,,,0,Java", ("marked.csv", 2): "1,2,,,0,Java",
+                    ("plain.csv", 1): "1,3,,,0,Java", ("plain.csv", 2): "1,4,,,0,Java"}
+
+
+def test_no_lines_give_an_empty_table(spark, tmp_path):
+    lines = spark.createDataFrame([], "value string, source_file string, line_no long")
+    postings, quarantine = dump.load_posts_table(lines, str(tmp_path / "posts"))
+    assert postings.count() == quarantine.count() == 0
+
+
+def test_rejected_lines_are_written(spark, small_dir, tmp_path):
+    from postclusters.plans import jobs
+
+    returned = jobs.validate_post_lines(spark, small_dir, str(tmp_path / "quarantine"))
+    assert returned.count() == spark.read.parquet(str(tmp_path / "quarantine")).count() > 0
+
+
+def test_dump_folder_to_report(spark, tmp_path):
+    from postclusters.config import ClusterConfig
+    from postclusters.plans import jobs
+
+    # Made up: two answered questions of each of two languages, and a header line.
+    lines = ["type,id,accepted,parent,score,tag"]
+    for q, (tag, score) in enumerate([("A", 1), ("A", 9), ("B", 2), ("B", 2)], 1):
+        lines += [f"1,{q},,,0,{tag}", f"2,{q + 10},,{q},{score},"]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "dump.csv").write_text("\n".join(lines) + "\n")
+    config = ClusterConfig(languages=("A", "B"), lang_spread=1000, k=1)
+    got = jobs.cluster_dump_folder(spark, str(tmp_path / "in"), config, str(tmp_path / "out"))
+    assert [(r["rank"], r["language"], r["cluster_size"], r["median_score"]) for r in got.orderBy("rank").collect()] == [
+        (1, "A", 2, 5), (2, "B", 2, 2)]

@@ -97,16 +97,11 @@ def test_models_run_over_whole_tables(spark, small_dir, name):
     assert rows
 
 
-def test_heavy_hitters_from_a_sample(spark, medium_dir, monkeypatch):
-    from postclusters.operators import approx
-
-    # Force the sampled path: far fewer sampled rows than answers.
-    monkeypatch.setattr(approx, "HEAVY_HITTER_SAMPLE_ROWS", 5_000)
-    con = duck_for(medium_dir)
-    counts = dict(con.execute(
-        "select parent_id, count(*) from posts where posting_type = 2 and parent_id is not null group by 1"
-    ).fetchall())
-    total = sum(counts.values())
-    got = {r["question_id"]: r["n_answers"] for r in jobs.approx_top_answered_questions(spark, medium_dir).collect()}
-    assert {q for q, n in counts.items() if n >= 0.01 * total} <= set(got)
-    assert all(counts[q] >= 0.005 * total and n == counts[q] for q, n in got.items())
+def test_heavy_hitters_at_the_threshold(spark):
+    from postclusters.operators.approx import approx_top_answered_questions
+
+    # Made up: of 1,000 answers, thread 1 has 10 (one percent), thread 2 has 9, the others one each.
+    parents = [1] * 10 + [2] * 9 + list(range(3, 984))
+    posts = spark.createDataFrame([(2, 10_000 + i, None, p, 0, None) for i, p in enumerate(parents)],
+                                  "posting_type int, id long, accepted_answer_id long, parent_id long, score int, tag string")
+    assert [tuple(r) for r in approx_top_answered_questions(posts).collect()] == [(1, 10)]
