@@ -2,8 +2,7 @@
 
 Each uses a bounded-memory sketch or a sample whose error is stated:
 HyperLogLog++ for distinct counts, Greenwald-Khanna summaries for
-quantiles, and a seeded Bernoulli sample to find heavy-hitter threads whose
-counts are then taken exactly.
+quantiles. Heavy threads are counted exactly, which costs no more.
 """
 
 from __future__ import annotations
