@@ -346,6 +346,9 @@ def fit_many(points: DataFrame, seeds: dict[int, list[Centroid]], config: Cluste
              caps: dict[int, int] | None = None, state_dir: str | None = None) -> FitResult:
     """Fit every K of ``seeds`` together over weighted points ``x, y, w``.
 
+    The keys of ``seeds`` only name the fits, so fits of one K from several
+    seed draws can run together as well.
+
     Each pass runs one Spark aggregation that assigns every point once per
     unfinished K and sums the clusters of all of them; each K then stops on
     its own rule, so the result for one K equals fitting it alone. With

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
@@ -20,14 +21,18 @@ from postclusters.operators.features import require_vector_count, weighted_point
 from postclusters.operators.kmeans import (
     Centroid,
     FitResult,
+    centroids_frame,
     collect_centroids,
+    fit_kmeans,
     fit_many,
     assign_models,
     history_frame,
 )
 from postclusters.operators.report import (
     SUMMARY_COLUMNS,
+    cluster_sizes,
     cluster_summary,
+    labelled_points,
     write_cluster_report,
     write_cluster_reports,
 )
@@ -72,6 +77,20 @@ def fit_vectors(vectors: DataFrame, config: ClusterConfig, k_values: Sequence[in
     return points, fit_many(points, seeds, config, caps=caps, state_dir=state_dir)
 
 
+def fit_seed_draws(vectors: DataFrame, config: ClusterConfig, draws: Sequence[int]) -> tuple[DataFrame, FitResult]:
+    """Fit K = ``config.k`` from the seeds of every draw, all in the same passes; the result is keyed by draw."""
+    vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        points = weighted_points(vectors)
+        drawn = [sample_seeds(vectors, config.with_(seed=d)).withColumn("draw", F.lit(d)) for d in draws]
+        seeds: dict[int, list[Centroid]] = {d: [] for d in draws}
+        for r in reduce(DataFrame.unionByName, drawn).collect():  # K per language and draw
+            seeds[r["draw"]].append((r["centroid_id"], r["cx"], r["cy"]))
+    finally:
+        vectors.unpersist()
+    return points, fit_many(points, seeds, config)
+
+
 def labelled_models(points: DataFrame, models: Sequence[Model], config: ClusterConfig) -> DataFrame:
     """Weighted points labelled under every model at once: ``section, k, x, y, w, cx, cy, d2``."""
     specs = [((m.section, m.k), m.centroids) for m in models]
@@ -175,6 +194,57 @@ def cluster_vectors(vectors: DataFrame, config: ClusterConfig, output: str | Non
     return summary
 
 
+def best_of_seeds(vectors: DataFrame, config: ClusterConfig, draws: Sequence[int], output: str) -> DataFrame:
+    """One row per seed draw: ``seed, passes, final_shift, sse, chosen``.
+
+    The fit with the smallest exact SSE is chosen, ties going to the lowest
+    seed. Its centroids, report and summary are written under ``output``.
+    """
+    spark = vectors.sparkSession
+    points, result = fit_seed_draws(vectors, config, draws)
+    models = [Model("draw", d, result.centroids(d)) for d in draws]
+    exact = F.sum(F.col("d2").cast(T.DecimalType(38, 0)) * F.col("w")).alias("sse")
+    sse = {r["k"]: r["sse"] for r in labelled_models(points, models, config).groupBy("k").agg(exact).collect()}
+    best = min(draws, key=lambda d: (sse[d], d))
+    centroids_frame(spark, result.centroids(best)).write.mode("overwrite").parquet(f"{output}/centroids")
+    write_cluster_report(materialize(summarize(points, result.centroids(best), config, config.k)), output)
+    rows = [(d, result.states[d].passes, result.states[d].last_shift, float(sse[d]), d == best) for d in draws]
+    return spark.createDataFrame(rows, "seed int, passes int, final_shift double, sse double, chosen boolean")
+
+
+def refresh_clusters(vectors: DataFrame, merged: DataFrame, config: ClusterConfig, output: str) -> DataFrame:
+    """Fit ``vectors``, continue that fit on ``merged``, and show how every cluster moved and grew.
+
+    One row per centroid: ``centroid_id, cx, cy, new_cx, new_cy, old_size,
+    new_size``. A language that only ``merged`` has joins with its own hash
+    seeds and has no old values. The refreshed centroids, their report and
+    summary are written under ``output``.
+    """
+    spark = vectors.sparkSession
+    points, first = fit_vectors(vectors, config, [config.k])
+    old = first.centroids(config.k)
+    merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        new_points = weighted_points(merged)
+        fitted = sorted({cid // config.k * config.lang_spread for cid, _, _ in old})
+        joining = sample_seeds(merged.where(~F.col("x").isin(fitted)), config.with_(require_all_languages=False))
+        seeds = [(r["centroid_id"], r["cx"], r["cy"]) for r in joining.collect()]  # K per language
+    finally:
+        merged.unpersist()
+    new = fit_kmeans(new_points, old + seeds, config).centroids(config.k)
+    centroids_frame(spark, new).write.mode("overwrite").parquet(f"{output}/centroids")
+    write_cluster_report(materialize(summarize(new_points, new, config, config.k)), output)
+
+    def sized(points: DataFrame, centroids: list[Centroid]) -> DataFrame:
+        sizes = cluster_sizes(labelled_points(points, centroids, config))
+        return centroids_frame(spark, centroids).join(sizes, ["cx", "cy"], "left").select(
+            "centroid_id", "cx", "cy", F.coalesce("cluster_size", F.lit(0)).alias("size"))
+
+    after = sized(new_points, new).toDF("centroid_id", "new_cx", "new_cy", "new_size")
+    return after.join(sized(points, old).withColumnRenamed("size", "old_size"), "centroid_id", "left").select(
+        "centroid_id", "cx", "cy", "new_cx", "new_cy", "old_size", "new_size")
+
+
 def fit_summary(points: DataFrame, result: FitResult, config: ClusterConfig, k_values: Sequence[int]) -> DataFrame:
     """Per K: passes, final shift, SSE, distinct centroids left and the stop reason."""
     spark = points.sparkSession

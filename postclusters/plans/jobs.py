@@ -9,6 +9,8 @@ written tables, fit state) write them to a fresh folder under the session's
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -338,6 +340,14 @@ def fit_many_k(spark: SparkSession, folder: str, state_dir: str | None = None, *
     return spark.createDataFrame(rows, "k int, centroid_id long, cx long, cy long")
 
 
+def fit_best_of_seeds(spark: SparkSession, folder: str, draws: Sequence[int] = range(10), output: str | None = None,
+                      **parameters) -> DataFrame:
+    """K = 45 fitted from ten seed draws; the one with the smallest error is chosen and its model written."""
+    vectors, config = _vectors(spark, folder)
+    output = output or scratch_path(spark, "best_of_seeds")
+    return clustering.best_of_seeds(vectors, config.with_(**parameters), draws, output)
+
+
 def fit_summary_by_k(spark: SparkSession, folder: str) -> DataFrame:
     """Per candidate K: passes, final shift, SSE, distinct centroids and why it stopped."""
     vectors, config = _vectors(spark, folder)

@@ -179,6 +179,12 @@ def posting_lines(postings: DataFrame) -> DataFrame:
 
 
 def export_posting_lines(postings: DataFrame, output: str) -> DataFrame:
-    """Write postings as UTF-8 dump files without a header; returns the lines read back."""
-    posting_lines(postings).write.mode("overwrite").option("lineSep", "\n").text(output)
-    return postings.sparkSession.read.option("lineSep", "\n").text(output)
+    """Write postings as UTF-8 dump files without a header; returns the lines read back.
+
+    The files lie in ``output/lines``. A tag with a line feed would break its
+    line in two, so such postings go to the table ``output/set_aside``.
+    """
+    breaks = F.coalesce(F.contains("tag", F.lit("\n")), F.lit(False))
+    posting_lines(postings.where(~breaks)).write.mode("overwrite").option("lineSep", "\n").text(f"{output}/lines")
+    postings.where(breaks).select(*POSTING_COLUMNS).write.mode("overwrite").parquet(f"{output}/set_aside")
+    return postings.sparkSession.read.schema("value string").option("lineSep", "\n").text(f"{output}/lines")

@@ -182,47 +182,61 @@ def closed_hourly_windows(events: DataFrame, allowed_lateness: str = "1 hour") -
     )
 
 
+HOUR = 3_600_000_000  # microseconds
 HOURLY_SCHEMA = "window_start timestamp, window_end timestamp, posting_type int, n_events bigint, n_posts bigint"
 STAGED_SCHEMA = "event_id bigint, event_time timestamp, posting_type int, id bigint, hour bigint, batch int, day bigint"
 
 
 def track_hourly_activity(events: DataFrame, run: str) -> DataFrame:
-    """Hourly distinct events and posts per posting type, refreshed as the stream arrives.
-
-    Distinct on-time events are staged by day of event time. After each
-    micro-batch only the hours it touched are recounted, reading just their
-    days' partitions, and their rows go to that batch's folder; the latest
-    row of each hour and posting type is current. Late events, even for an
-    old hour, update only that hour.
+    """Hourly distinct events and posts per posting type; each window is appended once, when it has closed.
+
+    Later than an hour after its end, a window can only get late events, which
+    don't count. So it closes once an arrival time has passed that point, and
+    the batch that brings it appends the window to ``run/windows``. This
+    relies on events being read in the order of their arrival. Distinct on-time
+    events are staged by day of event time, so a batch reads only the days of
+    the windows it closes. The result adds the windows that are still open,
+    counted when it is read.
     """
     spark = events.sparkSession
-    staged_path = f"{run}/staged"
-    hour = F.floor(F.unix_micros(F.col("event_time")) / F.lit(3_600_000_000)).cast("long")
-    clean = on_time_events(events).select("event_id", "event_time", "posting_type", "id", hour.alias("hour"))
+    hour = F.floor(F.unix_micros("event_time") / HOUR).cast("long")
+    clean = on_time_events(events).select("event_id", "event_time", "arrival_time", "posting_type", "id",
+                                          hour.alias("hour"))
+
+    def staged(since: int | None, until: int | None) -> DataFrame:
+        """On-time events of the hours from ``since`` to before ``until``."""
+        rows = spark.read.schema(STAGED_SCHEMA).parquet(f"{run}/staged")
+        if since is not None:
+            rows = rows.where((F.col("day") >= since // 24) & (F.col("hour") >= since))
+        if until is not None:
+            rows = rows.where((F.col("day") <= until // 24) & (F.col("hour") < until))
+        return rows
+
+    def closed_before(batch_id: int) -> int | None:
+        """The first hour that was still open after the batches before ``batch_id``."""
+        if batch_id == 0:
+            return None
+        return spark.read.schema("hour bigint").parquet(f"{run}/open_from/batch={batch_id - 1}").first()[0]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        out = f"{staged_path}/batch={batch_id}"
-        dated = batch.withColumn("day", F.floor(F.col("hour") / F.lit(24)).cast("long")).persist()
+        batch = batch.withColumn("day", F.floor(F.col("hour") / 24).cast("long")).persist()
         try:
-            # The hours of one micro-batch: at most its time span, a small list.
-            touched = dated.select("day", "hour").distinct().collect()
-            if not touched:
-                return
-            dated.repartition("day").write.mode("overwrite").partitionBy("day").parquet(out)
+            arrived = batch.agg(F.floor(F.max(F.unix_micros("arrival_time")) / HOUR)).first()[0]
+            batch.drop("arrival_time").repartition("day", F.pmod("event_id", F.lit(16))).write.mode(
+                "overwrite").partitionBy("day").parquet(f"{run}/staged/batch={batch_id}")
         finally:
-            dated.unpersist()
-        days = sorted({r["day"] for r in touched})
-        hours = sorted({r["hour"] for r in touched})
-        staged = (spark.read.schema(STAGED_SCHEMA).parquet(staged_path)
-                  .where(F.col("day").isin(days) & F.col("hour").isin(hours)))
-        hourly_activity(staged).write.mode("overwrite").parquet(f"{run}/windows/batch={batch_id}")
+            batch.unpersist()
+        since = closed_before(batch_id)
+        until = since if arrived is None else max(arrived - 1, arrived - 1 if since is None else since)
+        if until is not None and until != since:
+            hourly_activity(staged(since, until)).write.mode("overwrite").parquet(f"{run}/windows/batch={batch_id}")
+        spark.createDataFrame([(until,)], "hour bigint").write.mode("overwrite").parquet(
+            f"{run}/open_from/batch={batch_id}")
 
     run_available(clean, f"{run}/_checkpoint", sink)
+    appended = read_batches(spark, f"{run}/windows", HOURLY_SCHEMA)
     try:
-        written = spark.read.schema(HOURLY_SCHEMA + ", batch int").parquet(f"{run}/windows")
-    except AnalysisException:
-        return spark.createDataFrame([], HOURLY_SCHEMA)
-    latest = written.groupBy("window_start", "posting_type").agg(
-        F.max(F.struct("batch", "window_end", "n_events", "n_posts")).alias("w"))
-    return latest.select("window_start", F.col("w.window_end").alias("window_end"), "posting_type",
-                         F.col("w.n_events").alias("n_events"), F.col("w.n_posts").alias("n_posts"))
+        open_from = spark.read.schema("hour bigint").parquet(f"{run}/open_from").agg(F.max("hour")).first()[0]
+        return appended.unionByName(hourly_activity(staged(open_from, None)))
+    except AnalysisException:  # nothing has arrived yet
+        return appended

@@ -1,10 +1,13 @@
-"""Histories kept by the posting stream: versions of posts, and how soon questions are answered."""
+"""Histories kept by the posting stream: versions of posts, how soon questions are answered, weekly trends."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+DAY = 86_400_000_000  # microseconds
+FIRST_MONDAY = 4 * DAY  # 5 January 1970
+
 
 def post_version_history(events: DataFrame) -> DataFrame:
     """Every version of every post with the time span in which it was valid.
@@ -41,3 +44,32 @@ def first_answer_delay_by_language(events: DataFrame, languages: tuple[str, ...]
         F.count("answered").alias("answered"),
         F.percentile(delay, 0.5).alias("median_seconds"),
     )
+
+
+def weekly_language_trend(events: DataFrame, languages: tuple[str, ...]) -> DataFrame:
+    """Per Monday 00:00 UTC and language: its questions by then, the answered ones and their median best score.
+
+    A snapshot knows the events before it, however late they arrived. Of each
+    post, only the last version of a week is kept; it holds from that week's
+    end until a later one takes over, so a row is made per post and snapshot.
+    Answers are reduced to one score per question and snapshot on the way into
+    the shuffle, which also folds a thread with very many answers.
+    """
+    week = F.floor((F.unix_micros("event_time") - FIRST_MONDAY) / (7 * DAY)) + 1
+    versions = events.groupBy("id", week.alias("week")).agg(
+        F.max(F.struct("event_time", "event_id", "posting_type", "parent_id", "score", "tag")).alias("v"))
+    last = events.agg(F.max(week)).first()[0]
+    replaced = F.lead("week").over(Window.partitionBy("id").orderBy("week"))
+    until = F.coalesce(replaced - 1, F.lit(last).cast("long"))
+    known = versions.select("id", "v.*", "week", until.alias("until")).select(
+        "id", "posting_type", "parent_id", "score", "tag", F.explode(F.sequence("week", "until")).alias("week"))
+    questions = known.where((F.col("posting_type") == 1) & F.col("tag").isin(*languages)).select("week", "id", "tag")
+    answers = known.where((F.col("posting_type") == 2) & F.col("parent_id").isNotNull()).groupBy(
+        "week", F.col("parent_id").alias("id")).agg(F.greatest(F.max("score"), F.lit(0)).alias("high_score"))
+    return questions.join(answers, ["week", "id"], "left").groupBy(
+        F.timestamp_micros(F.col("week") * (7 * DAY) + FIRST_MONDAY).alias("snapshot_time"), F.col("tag").alias("language")
+    ).agg(
+        F.count(F.lit(1)).alias("questions"),
+        F.count("high_score").alias("answered"),
+        F.percentile("high_score", 0.5).cast("long").alias("median_high_score"),
+    )

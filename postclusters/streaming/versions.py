@@ -21,6 +21,7 @@ from postclusters.config import ClusterConfig
 from postclusters.functions import language_index
 from postclusters.operators.features import vectorize_questions
 from postclusters.operators.kmeans import assign_clusters
+from postclusters.session import materialize
 from postclusters.sources.tables import EVENT_SCHEMA, POSTING_FIELDS
 from postclusters.streaming.events import batch_folder_sink, read_batches, run_available
 
@@ -138,7 +139,8 @@ def touched_questions(spark: SparkSession, changes: str, batch_id: int) -> DataF
             F.col("v.parent_id").alias("question_id"))
         return questions.unionByName(parents)
 
-    return affected(now).unionByName(affected(before)).distinct()
+    # Written once: later joins then meet a plain table, and Spark can split a hot thread.
+    return materialize(affected(now).unionByName(affected(before)).distinct())
 
 
 def touched_versions(spark: SparkSession, changes: str, batch_id: int) -> tuple[DataFrame, DataFrame]:

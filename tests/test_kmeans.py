@@ -10,7 +10,7 @@ import pytest
 
 from postclusters.config import ClusterConfig
 from postclusters.operators import features, kmeans, report, seeding
-from postclusters.plans import clustering
+from postclusters.plans import clustering, jobs
 from postclusters.sources.tables import config_for
 from tests.conftest import duck_for
 from postclusters.reference_sql import reference_sql
@@ -216,3 +216,18 @@ def test_cluster_sizes_sum_to_vector_count(spark, real):
     assert sum(r["cluster_size"] for r in summary) == len(plain)
     ranks = sorted(r["rank"] for r in summary)
     assert ranks == list(range(1, len(summary) + 1))
+
+
+def test_best_of_seed_draws(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="draws-") + "/best"
+    rows = jobs.fit_best_of_seeds(spark, small_dir, range(3), out, k=3).collect()
+    assert [r["seed"] for r in rows] == [0, 1, 2]
+    best = min(rows, key=lambda r: (r["sse"], r["seed"]))
+    assert [r["chosen"] for r in rows] == [r is best for r in rows]
+    for r in rows:  # no fit depends on the others
+        alone = jobs.fit_kmeans(spark, small_dir, k=3, seed=r["seed"])
+        vectors = jobs.vectorize_questions(spark, small_dir).selectExpr("x", "y", "1L AS w")
+        centroids = kmeans.collect_centroids(alone)
+        assert kmeans.clustering_sse(vectors, centroids, ClusterConfig()).first()["sse"] == r["sse"]
+        if r is best:
+            assert kmeans.collect_centroids(spark.read.parquet(f"{out}/centroids")) == centroids

@@ -100,6 +100,16 @@ def test_export_round_trip(spark):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, postings.collect()), key=repr)
 
 
+def test_export_sets_tags_with_a_line_feed_aside(spark):
+    # Made-up tags: a line feed can't stand in a line of a dump.
+    postings = spark.createDataFrame([(1, 7, None, None, 0, "Ja\nva"), (1, 8, None, None, 0, None)],
+                                     ", ".join(f"{c} {t}" for c, t in zip(dump.POSTING_COLUMNS, (
+                                         "int", "long", "long", "long", "int", "string"))))
+    out = tempfile.mkdtemp(prefix="export-") + "/dump"
+    assert [r["value"] for r in dump.export_posting_lines(postings, out).collect()] == ["1,8,,,0,"]
+    assert [r["id"] for r in spark.read.parquet(f"{out}/set_aside").collect()] == [7]
+
+
 def test_load_is_idempotent(spark):
     out = tempfile.mkdtemp(prefix="load-") + "/table"
     lines = lines_df(spark, CASES + ["", "1,x,,,0,Java"])

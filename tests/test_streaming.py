@@ -159,14 +159,46 @@ def test_stream_jobs_equal_batch_reading(spark, odd_dir):
     assert sorted(map(tuple, compacted.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
 
 
-def test_hourly_activity_recounts_touched_hours(spark):
+def test_hourly_activity_appends_each_closed_hour_once(spark):
     src = tempfile.mkdtemp(prefix="events-")
     run = tempfile.mkdtemp(prefix="hourly-")
-    write_batch(spark, src, "b1", BATCH_1)
-    stream = lambda: ev.event_stream(spark, f"{src}/*", base_path=src)
-    first = {(r["posting_type"]): (r["n_events"], r["n_posts"]) for r in ev.track_hourly_activity(stream(), run).collect()}
-    assert first == {1: (1, 1), 2: (2, 1)}
-    # Made-up second delivery: more events for the same hour, one of them late.
-    write_batch(spark, src, "b2", BATCH_2)
-    got = {(r["posting_type"]): (r["n_events"], r["n_posts"]) for r in ev.track_hourly_activity(stream(), run).collect()}
-    assert got == {1: (2, 2), 2: (3, 2)}
+
+    def deliver(name, rows):
+        write_batch(spark, src, name, rows)
+        stream = ev.event_stream(spark, f"{src}/*", base_path=src)
+        result = {(r["window_start"].hour, r["posting_type"]): (r["n_events"], r["n_posts"])
+                  for r in ev.track_hourly_activity(stream, run).collect()}
+        appended = sorted((r["window_start"].hour, r["posting_type"])
+                          for r in ev.read_batches(spark, f"{run}/windows", ev.HOURLY_SCHEMA).collect())
+        return result, appended
+
+    assert deliver("b1", BATCH_1) == ({(12, 1): (1, 1), (12, 2): (2, 1)}, [])
+    # Made-up later deliveries: more events for the open hour, one of them late; then two that close it.
+    assert deliver("b2", BATCH_2) == ({(12, 1): (2, 2), (12, 2): (3, 2)}, [])
+    expected = {(12, 1): (2, 2), (12, 2): (3, 2), (13, 1): (1, 1), (14, 1): (1, 1)}
+    later = [event(8, 70, 1, 1, 300), event(9, 130, 1, 1, 301)]
+    assert deliver("b3", later) == (expected, [(12, 1), (12, 2)])
+    assert deliver("b4", [event(10, 200, 1, 1, 302)]) == (expected | {(15, 1): (1, 1)}, [(12, 1), (12, 2), (13, 1)])
+
+
+def test_clusters_refreshed_from_the_stream(spark, odd_dir):
+    from postclusters.operators import kmeans
+    from postclusters.plans import jobs as table_jobs
+    from postclusters.streaming import jobs
+
+    run = tempfile.mkdtemp(prefix="refresh-") + "/run"
+    moved = {r["centroid_id"]: r for r in jobs.refresh_clusters_from_stream(spark, odd_dir, run, k=3).collect()}
+    first = {r["centroid_id"]: (r["cx"], r["cy"]) for r in table_jobs.fit_kmeans(spark, odd_dir, k=3).collect()}
+    assert {i: (r["cx"], r["cy"]) for i, r in moved.items() if r["cx"] is not None} == first
+
+    merged = jobs.refresh_vectors_from_stream(spark, odd_dir).selectExpr("x", "y", "1L AS w")
+    assert {r["centroid_id"] // 3 * 50_000 for r in moved.values()} >= {r["x"] for r in merged.select("x").distinct().collect()}
+    written = kmeans.collect_centroids(spark.read.parquet(f"{run}/model/centroids"))
+    assert written == sorted((i, r["new_cx"], r["new_cy"]) for i, r in moved.items())
+    # The refreshed model has settled: another step moves its centroids by less than the stop threshold.
+    step = kmeans.update_centroids(merged, written, ClusterConfig(k=3))
+    assert kmeans.centroid_shift(step, 20.0).first()["converged"]
+    sizes = {(r["new_cx"], r["new_cy"]): r["new_size"] for r in moved.values()}
+    assert sum(sizes.values()) == merged.count()
+    report = [r["value"] for r in spark.read.text(f"{run}/model/report").collect()]
+    assert report[0] == "CLUSTER INFORMATION:" and len(report) == 3 + sum(n > 0 for n in sizes.values())
