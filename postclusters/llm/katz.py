@@ -1,14 +1,15 @@
 """Log-probabilities of texts under a Katz backoff model of words.
 
-Word and word-pair counts are discounted by Good-Turing. A pair that the model
-keeps has its own probability; any other word falls back to its own frequency,
-times a weight of the word before it that makes the probabilities of all words
-after it sum to one.
-
-All words are counted and stored in a table partitioned by word. Words and
-pairs above a fixed share of all tokens are few at any corpus size (a share s
-has at most 1/s members); these are sent to every task. The remaining, rare
-words of a text are joined to the word table, which grows with the corpus.
+Word and word-pair counts are discounted by Good-Turing. A pair seen in
+training has its own probability; any other word falls back to its own
+frequency, times a weight of the word before it that makes the probabilities
+of all words after it sum to one.
+
+All words are counted and stored in a table, and so are all pairs of frequent
+words; both tables grow with the corpus. A word is frequent by a fixed share of
+all tokens, so frequent words are few at any corpus size (a share s has at most
+1/s members) and go to every task, as do pairs with such a share. The other
+words and pairs of a text are looked up in the tables by one join.
 """
 
 from __future__ import annotations
@@ -20,10 +21,9 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from postclusters.session import materialize
+from postclusters.session import materialize, scratch_path
 
-WORD_BITS = 20                # words with a share of 2**-20 of all tokens or more go to every task
-PAIR_SHARE = 2.0**-18         # least share of a pair that the model keeps
+WORD_BITS = 20                # words and pairs with a share of 2**-20 of all tokens or more go to every task
 DISCOUNTED = 5                # counts up to this are discounted
 END = b""                     # the token after a text's last word
 TOKENS = 3_000_000            # tokens a task counts before it hands on the counts
@@ -127,9 +127,22 @@ def count_of_counts(table: DataFrame) -> np.ndarray:
     return np.array([found.get(r, 0) for r in range(DISCOUNTED + 2)])
 
 
+@dataclass(frozen=True)
+class PairGains:
+    """How far the log-probability of a seen pair lies above the one it would have by backing off."""
+
+    factors: np.ndarray     # of pair counts
+    histories: np.ndarray
+    words: np.ndarray
+
+    def __call__(self, keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+        discounted = self.factors[np.minimum(n, DISCOUNTED + 1)] * n
+        return np.log10(discounted) + self.histories[keys >> WORD_BITS] - self.words[keys & (1 << WORD_BITS) - 1]
+
+
 @dataclass
 class KatzModel:
-    """The part of the model that every task has, and the table of all words' counts."""
+    """The part of the model that every task has, and the tables of all counts."""
 
     words: DataFrame            # key, n
     tokens: int                 # in training
@@ -139,15 +152,20 @@ class KatzModel:
     unseen: float               # the mass of unseen words
     vocabulary: Vocabulary
     counts: np.ndarray          # of the words in the vocabulary
-    pairs: np.ndarray           # kept pairs, sorted: history << WORD_BITS | word
-    pair_logs: np.ndarray
-    weight_logs: np.ndarray     # backoff weight of each word of the vocabulary
+    pairs: DataFrame | None = None              # key (history << WORD_BITS | word), n
+    pair_factors: np.ndarray | None = None      # of pair counts
+    share_logs: np.ndarray | None = None        # of each history: what a discounted pair count is multiplied by
+    weight_logs: np.ndarray | None = None       # backoff weight of each history
 
     def word_probability(self, n: np.ndarray) -> np.ndarray:
         """The probability of a word by its count; all unseen words together are one."""
         seen = self.factors[np.minimum(n, DISCOUNTED + 1)] * n * self.held_back / max(1, self.tokens)
         return np.where(n > 0, seen, self.unseen)
 
+    def pair_gains(self) -> PairGains:
+        return PairGains(self.pair_factors, self.share_logs - self.weight_logs,
+                         np.log10(self.word_probability(self.counts)))
+
 
 def fit_katz(texts: DataFrame) -> KatzModel:
     """Fit on all rows of ``texts`` (column ``text``). A null text counts as empty: one end token."""
@@ -162,75 +180,116 @@ def fit_katz(texts: DataFrame) -> KatzModel:
 
     frequent = sorted(map(tuple, words.where(F.col("n") >= tokens * 2.0**-WORD_BITS).collect()))  # at most 2**20
     keys, counts = np.array(frequent or np.zeros((0, 2)), dtype=np.int64).reshape(-1, 2).T.copy()
-    vocabulary = Vocabulary(keys)
     unseen = max(freed, least) if tokens else 1.0
-    model = KatzModel(words, tokens, distinct, factors, held_back, unseen, vocabulary, counts, np.zeros(0, np.int64),
-                      np.zeros(0), np.zeros(len(keys)))
-
-    met = materialize(counted(texts, vocabulary, pairs=True))
-    kept = sorted(map(tuple, met.where(F.col("n") >= max(2.0, tokens * PAIR_SHARE)).collect()))  # at most 1 / PAIR_SHARE
-    if not kept:
-        return model
-    pairs, n = np.array(kept, dtype=np.int64).T
-    history, word = pairs >> WORD_BITS, pairs & (1 << WORD_BITS) - 1
-    share = discounts(count_of_counts(met))[np.minimum(n, DISCOUNTED + 1)] * n / counts[history]
-    summed = lambda values: np.bincount(history, values, len(keys))
-    most = counts / (counts + 1)  # of a history's mass that its kept pairs can have
-    scale = np.minimum(1, most / np.maximum(summed(share), 1e-300))
-    share *= scale[history]
-    weights = (1 - summed(share)) / np.maximum(1 - summed(model.word_probability(counts[word])), 1e-12)
-    model.pairs, model.pair_logs, model.weight_logs = pairs.copy(), np.log10(share), np.log10(weights)
+    model = KatzModel(words, tokens, distinct, factors, held_back, unseen, Vocabulary(keys), counts)
+
+    path = scratch_path(texts.sparkSession, "word-pairs")
+    counted(texts, model.vocabulary, pairs=True).write.parquet(path)
+    model.pairs = texts.sparkSession.read.schema("key bigint, n bigint").parquet(path)
+    model.pair_factors = discounts(count_of_counts(model.pairs))
+    seen, alone = after_histories(model)
+    share = seen / np.maximum(counts, 1)
+    most = counts / (counts + 1)  # of a history's mass that its pairs can have
+    scale = np.minimum(1, most / np.maximum(share, 1e-300))
+    model.share_logs = np.log10(scale / np.maximum(counts, 1))
+    model.weight_logs = np.log10((1 - share * scale) / np.maximum(1 - alone, 1e-12))
     return model
 
 
+def after_histories(model: KatzModel) -> tuple[np.ndarray, np.ndarray]:
+    """For each frequent word, over the words seen after it: their discounted pair counts and own probabilities, summed."""
+    size = len(model.counts)
+    shared = model.pairs.sparkSession.sparkContext.broadcast(
+        (model.pair_factors, model.word_probability(model.counts)))
+
+    def add_up(batches):
+        factors, alone = shared.value
+        sums = np.zeros((2, size))
+        for batch in batches:
+            keys, n = batch["key"].to_numpy(), batch["n"].to_numpy()
+            np.add.at(sums[0], keys >> WORD_BITS, factors[np.minimum(n, DISCOUNTED + 1)] * n)
+            np.add.at(sums[1], keys >> WORD_BITS, alone[keys & (1 << WORD_BITS) - 1])
+        met = np.flatnonzero(sums[0])
+        yield pd.DataFrame({"history": met, "seen": sums[0][met], "alone": sums[1][met]})
+
+    found = model.pairs.mapInPandas(add_up, "history bigint, seen double, alone double").groupBy("history").agg(
+        F.sum("seen"), F.sum("alone")).collect()  # at most one row per frequent word
+    out = np.zeros((2, size))
+    for history, seen, alone in found:
+        out[:, history] = seen, alone
+    return out[0], out[1]
+
+
+def lookup_table(model: KatzModel) -> DataFrame:
+    """``key, gain, base_gain`` of all words and pairs: what having been seen adds to the two scores of a text."""
+    n = F.col("n")
+    factor = F.element_at(F.array(*map(F.lit, model.factors.tolist())), F.least(n, F.lit(DISCOUNTED + 1)).cast("int") + 1)
+    seen = F.log10(factor * n * model.held_back / max(1, model.tokens)) - float(np.log10(model.unseen))
+    words = model.words.select("key", seen.alias("gain"), F.log10((n + 0.1) / 0.1).alias("base_gain"))
+    shared = model.pairs.sparkSession.sparkContext.broadcast(model.pair_gains())
+
+    @F.pandas_udf("double")
+    def gain(keys: pd.Series, n: pd.Series) -> pd.Series:
+        return pd.Series(shared.value(keys.to_numpy(), n.to_numpy()))
+
+    pairs = model.pairs.where(n < model.tokens * 2.0**-WORD_BITS)
+    return words.unionByName(pairs.select("key", gain("key", "n").alias("gain"), F.lit(None).cast("double").alias("base_gain")))
+
+
 def score_texts(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: its id, ``n_tokens``, ``n_known`` (seen in training), ``base_score`` and ``score``.
 
     ``score`` is the model's log10 probability of the whole text, ``base_score``
     that of single words with 0.1 added to every count. A null text counts as
-    empty (one end token); repeated rows and null ids keep their rows.
+    empty (one end token); repeated rows and null ids keep their rows. Rows are
+    told apart by their place, so ``docs`` should be read from a table.
     """
-    smoothed = np.log10((model.counts + 0.1) / (model.tokens + 0.1 * (model.distinct + 1)))
-    word_logs = np.log10(model.word_probability(model.counts))
+    total = model.tokens + 0.1 * (model.distinct + 1)
+    frequent_pairs = sorted(map(tuple, model.pairs.where(
+        F.col("n") >= model.tokens * 2.0**-WORD_BITS).collect()))  # at most 2**20
+    pairs, n = np.array(frequent_pairs or np.zeros((0, 2)), dtype=np.int64).reshape(-1, 2).T.copy()
+    # The last entry of each array stands for all rare words.
+    smoothed = np.log10(np.append(model.counts + 0.1, 0.1) / total)
+    word_logs = np.log10(np.append(model.word_probability(model.counts), model.unseen))
     sent = docs.sparkSession.sparkContext.broadcast(
-        (model.vocabulary, smoothed, word_logs, model.pairs, model.pair_logs, model.weight_logs))
+        (model.vocabulary, smoothed, word_logs, pairs, model.pair_gains()(pairs, n), model.weight_logs))
 
     def score(batches):
-        vocabulary, smoothed, word_logs, pairs, pair_logs, weight_logs = sent.value
+        vocabulary, smoothed, word_logs, pairs, gains, weight_logs = sent.value
         for batch in batches_of(batches):
             tokens, lengths = vocabulary.tokens(batch["text"])
             before = histories(tokens, lengths)
-            frequent = tokens >= 0
-            base, logs = np.zeros(len(tokens)), np.zeros(len(tokens))
-            base[frequent], logs[frequent] = smoothed[tokens[frequent]], word_logs[tokens[frequent]]
-            after = before >= 0
+            rare, after = tokens < 0, before >= 0
+            known = np.where(rare, -1, tokens)
+            base, logs = smoothed[known], word_logs[known]
             logs[after] += weight_logs[before[after]]
+            wanted, open_ = tokens.copy(), rare.copy()  # a rare word or a pair, to be looked up in the tables
+            both = np.flatnonzero(after & ~rare)
+            wanted[both] |= before[both] << WORD_BITS
+            open_[both] = True
             if len(pairs):
-                both = np.flatnonzero(after & frequent)
-                wanted = before[both] << WORD_BITS | tokens[both]
-                place = np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)
-                hit = pairs[place] == wanted
-                logs[both[hit]] = pair_logs[place[hit]]
+                place = np.minimum(np.searchsorted(pairs, wanted[both]), len(pairs) - 1)
+                hit = pairs[place] == wanted[both]
+                logs[both[hit]] += gains[place[hit]]
+                open_[both[hit]] = False
             starts = lengths.cumsum() - lengths
-            rare = np.add.reduceat(~frequent, starts, dtype=np.int64)
+            ends = np.add.reduceat(open_, starts, dtype=np.int64).cumsum()
             yield pd.DataFrame({
-                "id": batch["id"].values, "n_tokens": lengths, "n_frequent": lengths - rare,
-                "base": np.add.reduceat(base, starts), "logs": np.add.reduceat(logs, starts),
-                "rare": np.split(tokens[~frequent], rare.cumsum()[:-1])})
+                "row": batch["row"].values, "id": batch["id"].values, "n_tokens": lengths,
+                "n_frequent": np.add.reduceat(~rare, starts, dtype=np.int64), "base": np.add.reduceat(base, starts),
+                "logs": np.add.reduceat(logs, starts), "wanted": np.split(wanted[open_], ends[:-1])})
 
     kind = docs.schema[id_col].dataType.simpleString()
-    scored = materialize(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInPandas(
-        score, f"id {kind}, n_tokens bigint, n_frequent bigint, base double, logs double, rare array<bigint>"))
-    scored = scored.withColumn("row", F.monotonically_increasing_id())  # stable: the rows are stored
-
-    n = F.coalesce("n", F.lit(0))
-    factor = F.element_at(F.array(*map(F.lit, model.factors.tolist())), F.least(n, F.lit(DISCOUNTED + 1)).cast("int") + 1)
-    seen = F.log10(factor * n * model.held_back / max(1, model.tokens))
-    rare = scored.select("row", F.explode("rare").alias("key")).join(model.words, "key", "left").groupBy("row").agg(
-        F.count("n").alias("rare_known"),
-        F.sum(F.log10((n + 0.1) / (model.tokens + 0.1 * (model.distinct + 1)))).alias("rare_base"),
-        F.sum(F.when(n > 0, seen).otherwise(float(np.log10(model.unseen)))).alias("rare_logs"))
-    total = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
-    return scored.join(rare, "row", "left").select(
-        F.col("id").alias(id_col), "n_tokens", total("n_frequent", "rare_known").alias("n_known"),
-        total("base", "rare_base").alias("base_score"), total("logs", "rare_logs").alias("score"))
+    scored = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
+                         F.col(text_col).alias("text")).mapInPandas(
+        score, f"row bigint, id {kind}, n_tokens bigint, n_frequent bigint, base double, logs double, wanted array<bigint>")
+    # One row per lookup; a text's first one carries its sums. Without lookups, its key is one that no pair has.
+    sums = F.struct("n_tokens", "n_frequent", "base", "logs")
+    lookups = scored.select("row", "id", sums.alias("sums"), F.posexplode_outer("wanted").alias("at", "key")).select(
+        "row", "id", F.when(F.coalesce("at", F.lit(0)) == 0, F.col("sums")).alias("sums"),
+        F.coalesce("key", F.col("row") + (1 << 2 * WORD_BITS)).alias("key"))
+    added = lambda a, b: F.sum(a) + F.coalesce(F.sum(b), F.lit(0))
+    return lookups.join(lookup_table(model), "key", "left").groupBy("row", "id").agg(
+        F.sum("sums.n_tokens").alias("n_tokens"), (F.sum("sums.n_frequent") + F.count("base_gain")).alias("n_known"),
+        added("sums.base", "base_gain").alias("base_score"), added("sums.logs", "gain").alias("score")
+    ).select(F.col("id").alias(id_col), "n_tokens", "n_known", "base_score", "score")

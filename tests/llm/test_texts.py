@@ -111,11 +111,12 @@ def test_language_model_sums_to_one_and_beats_single_words(spark):
     model = fit_katz(docs)
     alone = model.word_probability(model.counts)
     assert alone.sum() + model.unseen == pytest.approx(1)  # every word of so small a corpus is frequent
-    assert len(model.pairs)
-    for history in set((model.pairs >> WORD_BITS).tolist()):
-        kept = model.pairs >> WORD_BITS == history
+    keys, n = np.array(model.pairs.collect()).T
+    pair_logs = model.pair_gains()(keys, n) + model.weight_logs[keys >> WORD_BITS] + np.log10(alone[keys & (1 << WORD_BITS) - 1])
+    for history in set((keys >> WORD_BITS).tolist()):
+        seen = keys >> WORD_BITS == history
         after = np.full(len(alone), 10.0 ** model.weight_logs[history]) * alone
-        after[model.pairs[kept] & (1 << WORD_BITS) - 1] = 10.0 ** model.pair_logs[kept]
+        after[keys[seen] & (1 << WORD_BITS) - 1] = 10.0 ** pair_logs[seen]
         assert after.sum() + 10.0 ** model.weight_logs[history] * model.unseen == pytest.approx(1)
     scored = score_texts(docs, model).agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens"), F.sum("n_known")).first()
     assert scored[0] > scored[1] and scored[2] == scored[3] == model.tokens
