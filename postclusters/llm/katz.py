@@ -5,11 +5,11 @@ training has its own probability; any other word falls back to its own
 frequency, times a weight of the word before it that makes the probabilities
 of all words after it sum to one.
 
-All words are counted and stored in a table, and so are all pairs of frequent
-words; both tables grow with the corpus. A word is frequent by a fixed share of
-all tokens, so frequent words are few at any corpus size (a share s has at most
-1/s members) and go to every task, as do pairs with such a share. The other
-words and pairs of a text are looked up in the tables by one join.
+All words and all pairs are counted and stored in tables, which grow with the
+corpus. A word is frequent by a fixed share of all tokens, so frequent words are
+few at any corpus size (a share s has at most 1/s members) and go to every task,
+as do pairs with such a share. That only saves lookups: the other words and
+pairs of a text are looked up in the tables by one join, and count the same.
 """
 
 from __future__ import annotations
@@ -35,6 +35,13 @@ def key_of(word: bytes) -> int:
     return -1 - (xxhash.xxh64_intdigest(word) >> 1)
 
 
+def pair_keys(histories: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Numbers of word pairs: both places if both words are frequent, else a hash from 2**62 up."""
+    mixed = histories.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + words.astype(np.uint64)
+    return np.where((histories >= 0) & (words >= 0), histories << WORD_BITS | words,
+                    (mixed & np.uint64((1 << 62) - 1)).astype(np.int64) | 1 << 62)
+
+
 def discounts(count_of_counts: np.ndarray) -> np.ndarray:
     """Katz's factors for the counts 0 to DISCOUNTED + 1, from how many n-grams have each count.
 
@@ -85,16 +92,17 @@ class Vocabulary:
         return np.array(numbers, dtype=np.int64), np.array(lengths)
 
 
-def histories(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The token before each token; -1 at the start of a text."""
-    before = np.concatenate([[-1], tokens[:-1]])
-    before[lengths.cumsum() - lengths] = -1
-    return before
+def histories(tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The token before each token, and whether there is one: the first of a text has none."""
+    after = np.ones(len(tokens), dtype=bool)
+    after[lengths.cumsum() - lengths] = False
+    return np.concatenate([[0], tokens[:-1]]), after
 
 
 def counted(texts: DataFrame, vocabulary: Vocabulary, pairs: bool) -> DataFrame:
-    """``key, n`` of all tokens of ``texts`` (column ``text``), or of all pairs of words in ``vocabulary``."""
+    """``key, n`` of all tokens of ``texts`` (column ``text``), or ``history, word, n`` of all pairs."""
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+    names = ["history", "word"] if pairs else ["key"]
 
     def count(batches):
         held, size = [], 0
@@ -102,17 +110,19 @@ def counted(texts: DataFrame, vocabulary: Vocabulary, pairs: bool) -> DataFrame:
             if batch is not None:
                 tokens, lengths = shared.value.tokens(batch["text"])
                 if pairs:
-                    before = histories(tokens, lengths)
-                    both = (before >= 0) & (tokens >= 0)
-                    tokens = before[both] << WORD_BITS | tokens[both]
-                held.append(tokens)
+                    before, after = histories(tokens, lengths)
+                    held.append(np.stack([before[after], tokens[after]]))
+                else:
+                    held.append(tokens[None])
                 size += len(tokens)
             if held and (batch is None or size > TOKENS):
-                keys, n = np.unique(np.concatenate(held), return_counts=True)
-                yield pd.DataFrame({"key": keys, "n": n})
+                found = np.concatenate(held, axis=1)
+                _, first, n = np.unique(pair_keys(*found) if pairs else found[0], return_index=True, return_counts=True)
+                yield pd.DataFrame({**dict(zip(names, found[:, first])), "n": n})
                 held, size = [], 0
 
-    return texts.select("text").mapInPandas(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    schema = ", ".join(f"{name} bigint" for name in [*names, "n"])
+    return texts.select("text").mapInPandas(count, schema).groupBy(*names).agg(F.sum("n").alias("n"))
 
 
 def batches_of(batches, rows: int = 1000):
@@ -127,17 +137,35 @@ def count_of_counts(table: DataFrame) -> np.ndarray:
     return np.array([found.get(r, 0) for r in range(DISCOUNTED + 2)])
 
 
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """``table``, written to a fresh folder and read again."""
+    path = scratch_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class PairGains:
     """How far the log-probability of a seen pair lies above the one it would have by backing off."""
 
     factors: np.ndarray     # of pair counts
-    histories: np.ndarray
+    histories: np.ndarray   # of frequent words, as are the next
     words: np.ndarray
 
     def __call__(self, keys: np.ndarray, n: np.ndarray) -> np.ndarray:
-        discounted = self.factors[np.minimum(n, DISCOUNTED + 1)] * n
-        return np.log10(discounted) + self.histories[keys >> WORD_BITS] - self.words[keys & (1 << WORD_BITS) - 1]
+        """Of pairs of frequent words, by their keys."""
+        return self.logs(n) + self.histories[keys >> WORD_BITS] - self.words[keys & (1 << WORD_BITS) - 1]
+
+    def logs(self, n: np.ndarray) -> np.ndarray:
+        return np.log10(self.factors[np.minimum(n, DISCOUNTED + 1)] * n)
+
+    def of_any(self, pairs: pd.DataFrame) -> np.ndarray:
+        """Of all pairs; ``share_log`` and ``word_log`` hold what the arrays lack, the parts of rare words."""
+        parts = []
+        for known, number, log in ((self.histories, "history", "share_log"), (self.words, "word", "word_log")):
+            place = pairs[number].to_numpy()
+            parts.append(np.where(place >= 0, np.append(known, 0)[np.maximum(place, -1)], pairs[log].to_numpy(float)))
+        return self.logs(pairs["n"].to_numpy()) + parts[0] - parts[1]
 
 
 @dataclass
@@ -152,7 +180,9 @@ class KatzModel:
     unseen: float               # the mass of unseen words
     vocabulary: Vocabulary
     counts: np.ndarray          # of the words in the vocabulary
-    pairs: DataFrame | None = None              # key (history << WORD_BITS | word), n
+    pairs: DataFrame | None = None              # of frequent words: key (history << WORD_BITS | word), n
+    all_pairs: DataFrame | None = None          # history, word, n, word_log (own log-probability of a rare word)
+    rare_words: DataFrame | None = None         # key, n, word_log, share_log (less the weight's), weight_log
     pair_factors: np.ndarray | None = None      # of pair counts
     share_logs: np.ndarray | None = None        # of each history: what a discounted pair count is multiplied by
     weight_logs: np.ndarray | None = None       # backoff weight of each history
@@ -178,62 +208,95 @@ def fit_katz(texts: DataFrame) -> KatzModel:
     least = 1 / (tokens + 1)  # of the mass that unseen words get
     held_back = 1.0 if freed >= least else (1 - least) / (1 - freed)
 
-    frequent = sorted(map(tuple, words.where(F.col("n") >= tokens * 2.0**-WORD_BITS).collect()))  # at most 2**20
+    often = F.col("n") >= tokens * 2.0**-WORD_BITS
+    frequent = sorted(map(tuple, words.where(often).collect()))  # at most 2**20
     keys, counts = np.array(frequent or np.zeros((0, 2)), dtype=np.int64).reshape(-1, 2).T.copy()
     unseen = max(freed, least) if tokens else 1.0
     model = KatzModel(words, tokens, distinct, factors, held_back, unseen, Vocabulary(keys), counts)
 
-    path = scratch_path(texts.sparkSession, "word-pairs")
-    counted(texts, model.vocabulary, pairs=True).write.parquet(path)
-    model.pairs = texts.sparkSession.read.schema("key bigint, n bigint").parquet(path)
-    model.pair_factors = discounts(count_of_counts(model.pairs))
-    seen, alone = after_histories(model)
+    pairs = stored(counted(texts, model.vocabulary, pairs=True), "word-pairs")
+    model.pairs = pairs.where("history >= 0 AND word >= 0").select(
+        F.shiftleft("history", WORD_BITS).bitwiseOR(F.col("word")).alias("key"), "n")
+    model.pair_factors = discounts(count_of_counts(pairs))
+    factor = F.element_at(F.array(*map(F.lit, factors.tolist())), F.least("n", F.lit(DISCOUNTED + 1)).cast("int") + 1)
+    rare = words.where(~often).withColumn("word_log", F.log10(factor * F.col("n") * held_back / max(1, tokens)))
+    own = rare.select(F.col("key").alias("word"), "word_log")
+    model.all_pairs = pairs.where("word >= 0").withColumn("word_log", F.lit(None).cast("double")).unionByName(
+        stored(pairs.where("word < 0").join(own, "word"), "rare-word-pairs"))
+
+    after = stored(after_histories(model), "histories")
+    sums = np.zeros((2, len(counts)))
+    for history, *found in after.where("history >= 0").collect():  # at most one row per frequent word
+        sums[:, history] = found
+    model.share_logs, model.weight_logs = history_logs(counts, *sums)
+
+    def add_logs(batches):
+        for batch in batches:
+            share, weight = history_logs(*(batch[c].to_numpy() for c in ("n", "seen", "alone")))
+            yield batch[["key", "n", "word_log"]].assign(share_log=share - weight, weight_log=weight)
+
+    model.rare_words = stored(rare.join(after.withColumnRenamed("history", "key"), "key", "left").fillna(0.0, ["seen", "alone"])
+                              .mapInPandas(add_logs, "key bigint, n bigint, word_log double, share_log double, weight_log double"),
+                              "rare-words")
+    return model
+
+
+def history_logs(counts: np.ndarray, seen: np.ndarray, alone: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of histories: what their discounted pair counts are multiplied by, and their backoff weights, as log10."""
     share = seen / np.maximum(counts, 1)
     most = counts / (counts + 1)  # of a history's mass that its pairs can have
     scale = np.minimum(1, most / np.maximum(share, 1e-300))
-    model.share_logs = np.log10(scale / np.maximum(counts, 1))
-    model.weight_logs = np.log10((1 - share * scale) / np.maximum(1 - alone, 1e-12))
-    return model
+    return np.log10(scale / np.maximum(counts, 1)), np.log10((1 - share * scale) / np.maximum(1 - alone, 1e-12))
 
 
-def after_histories(model: KatzModel) -> tuple[np.ndarray, np.ndarray]:
-    """For each frequent word, over the words seen after it: their discounted pair counts and own probabilities, summed."""
+def after_histories(model: KatzModel) -> DataFrame:
+    """``history, seen, alone``: over the words seen after it, their discounted pair counts and own probabilities, summed."""
     size = len(model.counts)
     shared = model.pairs.sparkSession.sparkContext.broadcast(
-        (model.pair_factors, model.word_probability(model.counts)))
+        (model.pair_factors, np.append(model.word_probability(model.counts), 0)))
 
     def add_up(batches):
         factors, alone = shared.value
         sums = np.zeros((2, size))
         for batch in batches:
-            keys, n = batch["key"].to_numpy(), batch["n"].to_numpy()
-            np.add.at(sums[0], keys >> WORD_BITS, factors[np.minimum(n, DISCOUNTED + 1)] * n)
-            np.add.at(sums[1], keys >> WORD_BITS, alone[keys & (1 << WORD_BITS) - 1])
+            history, word, n = (batch[c].to_numpy() for c in ("history", "word", "n"))
+            each = [factors[np.minimum(n, DISCOUNTED + 1)] * n,
+                    np.where(word >= 0, alone[np.maximum(word, -1)], 10.0 ** batch["word_log"].to_numpy(float))]
+            known = history >= 0
+            rare, at = np.unique(history[~known], return_inverse=True)
+            for total, x in zip(sums, each):
+                np.add.at(total, history[known], x[known])
+            seen, own = (np.bincount(at, x[~known], len(rare)) for x in each)
+            yield pd.DataFrame({"history": rare, "seen": seen, "alone": own})
         met = np.flatnonzero(sums[0])
         yield pd.DataFrame({"history": met, "seen": sums[0][met], "alone": sums[1][met]})
 
-    found = model.pairs.mapInPandas(add_up, "history bigint, seen double, alone double").groupBy("history").agg(
-        F.sum("seen"), F.sum("alone")).collect()  # at most one row per frequent word
-    out = np.zeros((2, size))
-    for history, seen, alone in found:
-        out[:, history] = seen, alone
-    return out[0], out[1]
+    return model.all_pairs.select("history", "word", "n", "word_log").mapInPandas(
+        add_up, "history bigint, seen double, alone double").groupBy("history").agg(
+        F.sum("seen").alias("seen"), F.sum("alone").alias("alone"))
 
 
 def lookup_table(model: KatzModel) -> DataFrame:
-    """``key, gain, base_gain`` of all words and pairs: what having been seen adds to the two scores of a text."""
-    n = F.col("n")
-    factor = F.element_at(F.array(*map(F.lit, model.factors.tolist())), F.least(n, F.lit(DISCOUNTED + 1)).cast("int") + 1)
-    seen = F.log10(factor * n * model.held_back / max(1, model.tokens)) - float(np.log10(model.unseen))
-    words = model.words.select("key", seen.alias("gain"), F.log10((n + 0.1) / 0.1).alias("base_gain"))
+    """``key, gain, base_gain`` of rare words and pairs: what having been seen adds to the two scores of a text.
+
+    Every word but the end token is also the history of the next, so a rare
+    word's gain includes its backoff weight.
+    """
+    words = model.rare_words.select(
+        "key", (F.col("word_log") - float(np.log10(model.unseen)) + F.col("weight_log")).alias("gain"),
+        F.log10((F.col("n") + 0.1) / 0.1).alias("base_gain"))
     shared = model.pairs.sparkSession.sparkContext.broadcast(model.pair_gains())
 
-    @F.pandas_udf("double")
-    def gain(keys: pd.Series, n: pd.Series) -> pd.Series:
-        return pd.Series(shared.value(keys.to_numpy(), n.to_numpy()))
+    def gains(batches):
+        for batch in batches:
+            yield pd.DataFrame({"key": pair_keys(batch["history"].to_numpy(), batch["word"].to_numpy()),
+                                "gain": shared.value.of_any(batch)})
 
-    pairs = model.pairs.where(n < model.tokens * 2.0**-WORD_BITS)
-    return words.unionByName(pairs.select("key", gain("key", "n").alias("gain"), F.lit(None).cast("double").alias("base_gain")))
+    pairs = model.all_pairs.where(F.col("n") < model.tokens * 2.0**-WORD_BITS)
+    of_rare = model.rare_words.select(F.col("key").alias("history"), "share_log")
+    pairs = pairs.where("history >= 0").withColumn("share_log", F.lit(None).cast("double")).unionByName(
+        pairs.where("history < 0").join(of_rare, "history"))
+    return words.unionByName(pairs.mapInPandas(gains, "key bigint, gain double"), allowMissingColumns=True)
 
 
 def score_texts(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -258,22 +321,20 @@ def score_texts(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_
         vocabulary, smoothed, word_logs, pairs, gains, weight_logs = sent.value
         for batch in batches_of(batches):
             tokens, lengths = vocabulary.tokens(batch["text"])
-            before = histories(tokens, lengths)
-            rare, after = tokens < 0, before >= 0
+            before, after = histories(tokens, lengths)
+            rare, weighted = tokens < 0, after & (before >= 0)
             known = np.where(rare, -1, tokens)
             base, logs = smoothed[known], word_logs[known]
-            logs[after] += weight_logs[before[after]]
-            wanted, open_ = tokens.copy(), rare.copy()  # a rare word or a pair, to be looked up in the tables
-            both = np.flatnonzero(after & ~rare)
-            wanted[both] |= before[both] << WORD_BITS
-            open_[both] = True
+            logs[weighted] += weight_logs[before[weighted]]
+            # To be looked up in the tables: each rare word, and each pair that is not at hand.
+            wanted, open_ = np.stack([tokens, pair_keys(before, tokens)], axis=1), np.stack([rare, after], axis=1)
             if len(pairs):
-                place = np.minimum(np.searchsorted(pairs, wanted[both]), len(pairs) - 1)
-                hit = pairs[place] == wanted[both]
-                logs[both[hit]] += gains[place[hit]]
-                open_[both[hit]] = False
+                place = np.minimum(np.searchsorted(pairs, wanted[:, 1]), len(pairs) - 1)
+                hit = after & (pairs[place] == wanted[:, 1])
+                logs[hit] += gains[place[hit]]
+                open_[hit, 1] = False
             starts = lengths.cumsum() - lengths
-            ends = np.add.reduceat(open_, starts, dtype=np.int64).cumsum()
+            ends = np.add.reduceat(open_.sum(axis=1), starts).cumsum()
             yield pd.DataFrame({
                 "row": batch["row"].values, "id": batch["id"].values, "n_tokens": lengths,
                 "n_frequent": np.add.reduceat(~rare, starts, dtype=np.int64), "base": np.add.reduceat(base, starts),
@@ -283,13 +344,14 @@ def score_texts(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_
     scored = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
                          F.col(text_col).alias("text")).mapInPandas(
         score, f"row bigint, id {kind}, n_tokens bigint, n_frequent bigint, base double, logs double, wanted array<bigint>")
-    # One row per lookup; a text's first one carries its sums. Without lookups, its key is one that no pair has.
-    sums = F.struct("n_tokens", "n_frequent", "base", "logs")
-    lookups = scored.select("row", "id", sums.alias("sums"), F.posexplode_outer("wanted").alias("at", "key")).select(
-        "row", "id", F.when(F.coalesce("at", F.lit(0)) == 0, F.col("sums")).alias("sums"),
+    # One row per lookup; a text's first one carries its id and sums. Without lookups, its key is one that no pair has.
+    sums = F.struct("id", "n_tokens", "n_frequent", "base", "logs")
+    lookups = scored.select("row", sums.alias("sums"), F.posexplode_outer("wanted").alias("at", "key")).select(
+        "row", F.when(F.coalesce("at", F.lit(0)) == 0, F.col("sums")).alias("sums"),
         F.coalesce("key", F.col("row") + (1 << 2 * WORD_BITS)).alias("key"))
     added = lambda a, b: F.sum(a) + F.coalesce(F.sum(b), F.lit(0))
-    return lookups.join(lookup_table(model), "key", "left").groupBy("row", "id").agg(
-        F.sum("sums.n_tokens").alias("n_tokens"), (F.sum("sums.n_frequent") + F.count("base_gain")).alias("n_known"),
+    return lookups.join(lookup_table(model), "key", "left").groupBy("row").agg(
+        F.max("sums.id").alias(id_col), F.sum("sums.n_tokens").alias("n_tokens"),
+        (F.sum("sums.n_frequent") + F.count("base_gain")).alias("n_known"),
         added("sums.base", "base_gain").alias("base_score"), added("sums.logs", "gain").alias("score")
-    ).select(F.col("id").alias(id_col), "n_tokens", "n_known", "base_score", "score")
+    ).select(id_col, "n_tokens", "n_known", "base_score", "score")

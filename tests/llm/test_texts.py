@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from postclusters.llm.bpe import encode_texts
-from postclusters.llm.katz import WORD_BITS, fit_katz, score_texts
+from postclusters.llm.katz import WORD_BITS, discounts, fit_katz, score_texts
 from postclusters.llm.language import fit_language, language
 from postclusters.llm.licenses import scan_licenses
 from postclusters.llm.packing import bucket_bounds, pack
@@ -122,6 +122,49 @@ def test_language_model_sums_to_one_and_beats_single_words(spark):
     assert scored[0] > scored[1] and scored[2] == scored[3] == model.tokens
 
 
+def test_pairs_of_rare_words_count_in_a_large_corpus(spark):
+    """Against a plain model; words seen up to six times have a share of under 2**-20."""
+    rng = random.Random(3)
+    filler, times = "the " * 100_000, 66
+    texts = [" ".join(rng.choice(["new york", "the", f"w{rng.randint(0, 150)}"]) for _ in range(8)) for _ in range(80)]
+    rows = lambda texts: spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = fit_katz(rows(texts).select("text").unionByName(
+        spark.range(times).select(F.repeat(F.lit("the "), 100_000).alias("text"))))
+
+    words, pairs = Counter(), Counter()
+    for text, n in [*((t, 1) for t in texts), (filler, times)]:
+        tokens = [*text.split(), ""]
+        for counts, found in ((words, tokens), (pairs, zip(tokens, tokens[1:]))):
+            for x, k in Counter(found).items():
+                counts[x] += n * k
+    factors = [discounts(np.array([0, *(sum(n == r for n in c.values()) for r in range(1, 7))])) for c in (words, pairs)]
+    kept = lambda n, f: f[min(n, 6)] * n
+    total = sum(words.values())
+    freed = 1 - sum(kept(n, factors[0]) for n in words.values()) / total
+    least = 1 / (total + 1)
+    own = {w: kept(n, factors[0]) / total * (1 if freed >= least else (1 - least) / (1 - freed)) for w, n in words.items()}
+    after = {}
+    for (h, w), n in pairs.items():
+        after.setdefault(h, {})[w] = kept(n, factors[1]) / words[h]
+
+    def log(h, w):
+        seen = after.get(h, {})
+        scale = min(1, words[h] / (words[h] + 1) / sum(seen.values())) if seen else 1
+        if w in seen:
+            return np.log10(seen[w] * scale)
+        weight = (1 - scale * sum(seen.values())) / max(1 - sum(own[x] for x in seen), 1e-12)
+        return np.log10(weight * own.get(w, max(freed, least)))
+
+    asked = [*texts, "w1 w2 w3 new w4", "w5 unseen york w6", "unseen", "", "the the"]
+    expected = []
+    for text in asked:
+        tokens = [*text.split(), ""]
+        expected.append(np.log10(own.get(tokens[0], max(freed, least))) + sum(map(log, tokens, tokens[1:])))
+    assert sum(n < total / 2**20 for n in words.values()) > 50
+    found = dict(score_texts(rows(asked), model).select("doc_id", "score").collect())
+    assert [found[i] for i in range(len(asked))] == pytest.approx(expected)
+
+
 def test_languages_of_held_out_and_mixed_texts(spark):
     rng = random.Random(1)
     rows = [(i, sentence(lang, 30, rng), lang) for i in range(100) for lang in SYLLABLES]
