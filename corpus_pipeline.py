@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from postclusters.llm.language import UNKNOWN, fit_language, language
+from postclusters.llm.language import UNKNOWN, fit_language, has_letters, language
 from postclusters.llm.packing import pack
 from postclusters.llm.pieces import count_pieces
 from postclusters.llm.quality import fit_quality, statistics
@@ -32,8 +32,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those of which no language has a good share."""
-    found = language(docs, fit_language(docs), F.col("text"))
+    """Drop documents without letters and those of which no language has a good share.
+
+    Where no document with letters has a language to learn from, all with letters stay.
+    """
+    model = fit_language(docs)
+    if not model.languages:
+        return docs.where(has_letters(F.col("text")))
+    found = language(docs, model, F.col("text"))
     return (docs.withColumn("found language", found)
             .where((F.col("found language")["lang_pred"] != UNKNOWN)
                    & (F.col("found language")["score"] >= LEAST_LANGUAGE_SHARE))

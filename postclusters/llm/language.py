@@ -28,6 +28,10 @@ REMEMBERED = 400_000  # distinct words whose scores one worker keeps
 find_words = re.compile(r"[^\W\d_]+").findall
 
 
+def has_letters(text: Column) -> Column:
+    return text.rlike(r"\p{L}")
+
+
 def word_features(word: str) -> list[str]:
     """Lexicon entry, affixes of one to three letters, and letter triples of a lower-case word."""
     return ["=" + word, "^" + word[:1], "^" + word[:2], "^" + word[:3], word[-1:] + "$", word[-2:] + "$",

@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_known_languages
 from postclusters.llm.bpe import encode_texts
 from postclusters.llm.katz import WORD_BITS, discounts, fit_katz, score_texts
 from postclusters.llm.language import fit_language, language
@@ -180,6 +181,13 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert {tuple(r["f"]) for r in empty.collect()} == {("und", 0.0)}
 
 
+def test_documents_stay_where_no_language_is_given(spark):
+    rows = [(1, "ba do ki"), (2, "12 !"), (3, None), (4, "漢字"), (5, "")]
+    docs = spark.createDataFrame([(*r, None) for r in rows], "doc_id long, text string, lang string")
+    kept = keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {1, 4}
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(4)
     rows = [(i, sentence("xx", 60, rng).replace(" ", " *** " if i % 3 == 0 else " "), int(i % 3 > 0)) for i in range(400)]
