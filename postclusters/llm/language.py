@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 UNKNOWN = "und"      # language of a text without letters
 PIECE = 12           # words of one language in a row in the training sequences
@@ -155,16 +155,17 @@ class LanguageModel:
 
 
 def training_pieces(docs: DataFrame, per_language: int) -> list[tuple[str, list[str]]]:
-    """Language and words of short pieces from about ``per_language`` texts of each language.
+    """Language and words of short pieces from ``per_language`` different texts of each language, or all it has.
 
-    ``docs`` has ``text`` and ``lang``; texts are picked by a hash of their content.
+    ``docs`` has ``text`` and ``lang``; the texts with letters that come first
+    by a hash of their content are picked, each once however many copies it has.
     """
-    docs = docs.where("lang IS NOT NULL AND text IS NOT NULL")
-    counts = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
-    if not counts:
-        return []
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])
-    picked = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    docs = docs.where(F.col("lang").isNotNull() & has_letters(F.col("text"))).select(
+        "lang", "text", F.xxhash64("text").alias("hash"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    first = docs.select("lang", "hash").distinct().withColumn("place", place).where(F.col("place") <= per_language)
+    picked = docs.join(F.broadcast(first.select("lang", "hash")), ["lang", "hash"], "left_semi").groupBy(
+        "lang", "hash").agg(F.min("text").alias("text"))
 
     def pieces(batches):
         for batch in batches:
@@ -176,12 +177,11 @@ def training_pieces(docs: DataFrame, per_language: int) -> list[tuple[str, list[
             yield pd.DataFrame([x for x in out if x[1]], columns=["lang", "words"])
 
     found = picked.select("lang", "text").mapInPandas(pieces, "lang string, words array<string>")
-    most = 2 * PIECES * per_language * len(counts)
-    return sorted((r["lang"], list(r["words"])) for r in found.limit(most).collect())
+    return sorted((r["lang"], list(r["words"])) for r in found.collect())  # at most PIECES of each picked text
 
 
 def fit_language(docs: DataFrame, per_language: int = 500, steps: int = 50, seed: int = 7) -> LanguageModel:
-    """Fit on a bounded sample of ``docs`` (``text`` and ``lang``): about ``per_language`` texts each.
+    """Fit on a bounded sample of ``docs`` (``text`` and ``lang``): up to ``per_language`` different texts each.
 
     Pieces of different texts are strung together, so the model sees languages
     change within a sequence. Rows with a null text or language don't count;

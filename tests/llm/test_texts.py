@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from corpus_pipeline import keep_known_languages
 from postclusters.llm.bpe import encode_texts
 from postclusters.llm.katz import WORD_BITS, discounts, fit_katz, score_texts
-from postclusters.llm.language import fit_language, language
+from postclusters.llm.language import fit_language, language, training_pieces
 from postclusters.llm.licenses import scan_licenses
 from postclusters.llm.packing import bucket_bounds, pack
 from postclusters.llm.pieces import count_pieces
@@ -181,6 +181,14 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert {tuple(r["f"]) for r in empty.collect()} == {("und", 0.0)}
 
 
+def test_every_language_is_learned_despite_copies(spark):
+    texts = [("xx", "ba do ki lu", 3000), ("yy", "streng wald", 2000), ("yy", "icht bur", 2000), ("zz", "mo ne", 1)]
+    docs = spark.createDataFrame(texts, "lang string, text string, copies int").select(
+        "lang", "text", F.explode(F.sequence(F.lit(1), "copies")))
+    assert training_pieces(docs, 2) == sorted((lang, text.split()) for lang, text, _ in texts)
+    assert fit_language(docs, 1).languages == ["xx", "yy", "zz"]
+
+
 def test_documents_stay_where_no_language_is_given(spark):
     rows = [(1, "ba do ki"), (2, "12 !"), (3, None), (4, "漢字"), (5, "")]
     docs = spark.createDataFrame([(*r, None) for r in rows], "doc_id long, text string, lang string")
