@@ -192,11 +192,13 @@ def track_hourly_activity(events: DataFrame, run: str) -> DataFrame:
 
     Later than an hour after its end, a window can only get late events, which
     don't count. So it closes once an arrival time has passed that point, and
-    the batch that brings it appends the window to ``run/windows``. This
-    relies on events being read in the order of their arrival. Distinct on-time
-    events are staged by day of event time, so a batch reads only the days of
-    the windows it closes. The result adds the windows that are still open,
-    counted when it is read.
+    the batch that brings it appends the window to ``run/windows``. Where
+    events are read out of the order of their arrival, on-time ones can still
+    come for a closed window; their batch counts it again and writes it to
+    ``run/corrections``. Distinct on-time events are staged by day of event
+    time, so a batch reads only the days of the windows it closes or corrects.
+    The result has the corrected counts, and adds the windows that are still
+    open, counted when it is read.
     """
     spark = events.sparkSession
     hour = F.floor(F.unix_micros("event_time") / HOUR).cast("long")
@@ -219,14 +221,18 @@ def track_hourly_activity(events: DataFrame, run: str) -> DataFrame:
         return spark.read.schema("hour bigint").parquet(f"{run}/open_from/batch={batch_id - 1}").first()[0]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
+        since = closed_before(batch_id)
         batch = batch.withColumn("day", F.floor(F.col("hour") / 24).cast("long")).persist()
         try:
             arrived = batch.agg(F.floor(F.max(F.unix_micros("arrival_time")) / HOUR)).first()[0]
             batch.drop("arrival_time").repartition("day", F.pmod("event_id", F.lit(16))).write.mode(
                 "overwrite").partitionBy("day").parquet(f"{run}/staged/batch={batch_id}")
+            again = [] if since is None else [r[0] for r in batch.where(F.col("hour") < since).select("hour").distinct().collect()]
         finally:
             batch.unpersist()
-        since = closed_before(batch_id)
+        if again:
+            rows = staged(None, since).where(F.col("day").isin([*{h // 24 for h in again}]) & F.col("hour").isin(again))
+            hourly_activity(rows).write.mode("overwrite").parquet(f"{run}/corrections/batch={batch_id}")
         until = since if arrived is None else max(arrived - 1, arrived - 1 if since is None else since)
         if until is not None and until != since:
             hourly_activity(staged(since, until)).write.mode("overwrite").parquet(f"{run}/windows/batch={batch_id}")
@@ -234,7 +240,10 @@ def track_hourly_activity(events: DataFrame, run: str) -> DataFrame:
             f"{run}/open_from/batch={batch_id}")
 
     run_available(clean, f"{run}/_checkpoint", sink)
-    appended = read_batches(spark, f"{run}/windows", HOURLY_SCHEMA)
+    # Counts only grow, so the largest of a window are its latest.
+    appended = read_batches(spark, f"{run}/windows", HOURLY_SCHEMA).unionByName(
+        read_batches(spark, f"{run}/corrections", HOURLY_SCHEMA)).groupBy("window_start", "window_end", "posting_type").agg(
+        F.max("n_events").alias("n_events"), F.max("n_posts").alias("n_posts"))
     try:
         open_from = spark.read.schema("hour bigint").parquet(f"{run}/open_from").agg(F.max("hour")).first()[0]
         return appended.unionByName(hourly_activity(staged(open_from, None)))

@@ -179,6 +179,10 @@ def test_hourly_activity_appends_each_closed_hour_once(spark):
     later = [event(8, 70, 1, 1, 300), event(9, 130, 1, 1, 301)]
     assert deliver("b3", later) == (expected, [(12, 1), (12, 2)])
     assert deliver("b4", [event(10, 200, 1, 1, 302)]) == (expected | {(15, 1): (1, 1)}, [(12, 1), (12, 2), (13, 1)])
+    # Made-up on-time events of hours long closed, one of a type and one of an hour that had none.
+    expected |= {(12, 1): (3, 3), (13, 2): (1, 1), (11, 1): (1, 1), (15, 1): (1, 1)}
+    unordered = [event(11, 40, 1, 1, 303), event(12, 75, 1, 2, 304), event(13, -30, 1, 1, 305)]
+    assert deliver("b5", unordered) == (expected, [(12, 1), (12, 2), (13, 1)])
 
 
 def test_clusters_refreshed_from_the_stream(spark, odd_dir):
