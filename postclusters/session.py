@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str | None:
@@ -58,3 +58,9 @@ def materialize(df: DataFrame) -> DataFrame:
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
+
+
+def broadcast_if_small(df: DataFrame, rows: int = 100_000) -> DataFrame:
+    """``df``, stored and counted: marked for broadcast with at most ``rows`` rows, else left to a shuffled join."""
+    stored = materialize(df)
+    return F.broadcast(stored) if stored.limit(rows + 1).count() <= rows else stored
