@@ -8,12 +8,15 @@ from postclusters.llm.bpe import encode_texts
 from postclusters.llm.katz import fit_katz, score_texts
 from postclusters.llm.language import fit_language, language
 from postclusters.llm.licenses import scan_licenses
+from postclusters.llm.manifest import row_digest, verify
+from postclusters.llm.merge_rounds import encode_pieces
 from postclusters.llm.packing import pack
 from postclusters.llm.pieces import count_pieces
 from postclusters.llm.pivots import near_duplicate_vectors
 from postclusters.llm.quality import fit_quality, statistics
 from postclusters.llm.simhash import near_duplicates
 from postclusters.llm.topk import quantized, top_k
+from postclusters.llm.whitening import whiten
 from postclusters.session import materialize
 
 TOKEN_LIMIT = 4096   # tokens a training context holds
@@ -132,3 +135,36 @@ def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
     return score_texts(docs, model).select(
         "doc_id", (part(10) == 0).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def encode_document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece count and digests of the piece ids and the decoded text of every document.
+
+    Columns: doc_id, n_tokens, ids_sha256, decoded_sha256.
+    """
+    return encode_pieces(table(spark, folder, "documents")).select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def verify_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle manifest of all documents by language, checked against a copy in which some lengths are wrong.
+
+    The copy has one character too many in ``n_chars`` of about every seventh
+    document. Columns: doc_id, leaf, subroot, root, proof_sha256, folded_root, verified.
+    """
+    docs = table(spark, folder, "documents")
+    digest = lambda n_chars: row_digest(*map(F.col, ("doc_id", "source", "lang")), n_chars, F.col("text"))
+    changed = F.when(part(7) == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    return verify(docs, digest(F.col("n_chars")), digest(changed)).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2("siblings", 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the eight directions in which embeddings vary most, with variance 1 along each.
+
+    Columns: vec_id, component, n, deviation, whitened, explained, identity_error.
+    """
+    return whiten(table(spark, folder, "embeddings"))
