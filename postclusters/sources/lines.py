@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postclusters.functions import integer_field
+from postclusters.session import broadcast_if_small
 
 # Quarantine reasons, in the order the rules are checked.
 LINE_REASONS = (
@@ -26,6 +27,8 @@ LINE_REASONS = (
 
 LOADED_SCHEMA = ("posting_type int, id bigint, accepted_answer_id bigint, parent_id bigint, score int, tag string, "
                  "source_file string, line_no bigint, value string, reason string, kind string")
+BROADCAST_SPLITS = 1_000_000  # some 200 MB; as many splits of 128 MB hold 128 TB
+COMPRESSED = r"\.(gz|bz2|deflate|snappy|lz4|zst|zstd)$"  # endings by which text files are unpacked
 POSTING_COLUMNS = ["posting_type", "id", "accepted_answer_id", "parent_id", "score", "tag"]
 
 
@@ -33,13 +36,18 @@ def scan_posting_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read every file under ``path`` as UTF-8 lines: ``value, source_file, line_no``.
 
     Only ``\\n`` ends a line, so a trailing carriage return stays in the value.
-    Line numbers are exact for files of any size: each file split's rows are
-    counted, the counts are summed over the earlier splits of the same file,
-    and a row's position inside its split is added. When the folder is laid
-    out as ``source_file=<name>`` partitions, that name is the source file.
-
-    Spark's reader leaves out a byte-order mark at the start of a file. Where a
-    file has three bytes more than its lines, the mark is put back.
+    Line numbers are exact for files of any size: a first pass counts the rows
+    of each file split and sums them over the earlier splits of the same file.
+    Each row then looks up its split's offset where it is read, so lines are
+    never shuffled. When the folder is laid out as ``source_file=<name>``
+    partitions, that name is the source file.
+
+    Spark's reader leaves out a byte-order mark at the start of a file. It is
+    put back where an uncompressed file is longer than its lines by exactly
+    that mark; in compressed files it stays out.
+
+    The files and the session's split size must not change between this call
+    and the reading of its result, which fails otherwise.
     """
     raw = spark.read.option("lineSep", "\n").text(path)
     has_partition_name = "source_file" in raw.columns
@@ -51,26 +59,41 @@ def scan_posting_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_size").alias("_size"),
         F.monotonically_increasing_id().alias("_pos"),
     )
-    splits = located.groupBy("_path", "_block").agg(
-        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows"),
-        F.sum(F.octet_length("value") + 1).alias("_bytes"), F.first("_size").alias("_size"),
-    )
-    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_offset", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-    # The last line may lack its line feed, so a file without a mark has at most one byte less.
-    splits = splits.withColumn("_marked", F.sum("_bytes").over(Window.partitionBy("_path")) < F.col("_size") - 1)
-    line_no = F.col("_offset") + F.col("_pos") - F.col("_first") + 1
+    offsets = split_offsets(located)
+    place = F.col("_pos") - F.col("_first")
+    line_no = F.when((place >= 0) & (place < F.col("_rows")), F.col("_offset") + place + 1).otherwise(
+        F.raise_error(F.lit("files or split size changed while dump files were scanned")).cast("long"))
     return (
-        located.join(splits.select("_path", "_block", "_first", "_offset", "_marked"), ["_path", "_block"])
+        located.join(offsets, ["_path", "_block"], "left")
         .select(
             F.when(F.col("_marked") & (line_no == 1), F.concat(F.lit("\ufeff"), "value"))
             .otherwise(F.col("value")).alias("value"),
             "source_file",
-            line_no.cast("long").alias("line_no"),
+            line_no.alias("line_no"),
         )
     )
 
 
+def split_offsets(located: DataFrame) -> DataFrame:
+    """Per file split: ``_path, _block, _first, _rows, _offset, _marked``.
+
+    ``_first`` is its first row's position, ``_offset`` the rows before it in
+    its file, and ``_marked`` says that the file begins with a byte-order mark.
+    The table has one row per split, so it goes to every task unless there are
+    more than ``BROADCAST_SPLITS``.
+    """
+    splits = located.groupBy("_path", "_block").agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows"),
+        F.sum(F.octet_length("value") + 1).alias("_bytes"), F.first("_size").alias("_size"),
+    )
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    # The last line may lack its line feed, which was counted above.
+    longer = F.col("_size") - F.sum("_bytes").over(Window.partitionBy("_path"))
+    return broadcast_if_small(splits.select(
+        "_path", "_block", "_first", "_rows", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
+        (longer.isin(2, 3) & ~F.col("_path").rlike(COMPRESSED)).alias("_marked")), BROADCAST_SPLITS)
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Apply the line grammar to ``value, source_file, line_no``.
 
@@ -182,9 +205,12 @@ def export_posting_lines(postings: DataFrame, output: str) -> DataFrame:
     """Write postings as UTF-8 dump files without a header; returns the lines read back.
 
     The files lie in ``output/lines``. A tag with a line feed would break its
-    line in two, so such postings go to the table ``output/set_aside``.
+    line in two, so such postings go to the table ``output/set_aside``; their
+    lines are among those returned, in one piece each.
     """
     breaks = F.coalesce(F.contains("tag", F.lit("\n")), F.lit(False))
     posting_lines(postings.where(~breaks)).write.mode("overwrite").option("lineSep", "\n").text(f"{output}/lines")
     postings.where(breaks).select(*POSTING_COLUMNS).write.mode("overwrite").parquet(f"{output}/set_aside")
-    return postings.sparkSession.read.schema("value string").option("lineSep", "\n").text(f"{output}/lines")
+    spark = postings.sparkSession
+    written = spark.read.schema("value string").option("lineSep", "\n").text(f"{output}/lines")
+    return written.unionByName(posting_lines(spark.read.parquet(f"{output}/set_aside")))

@@ -3,9 +3,12 @@ exact line numbers when files are split across tasks."""
 
 from __future__ import annotations
 
+import gzip
 import os
 import tempfile
 
+import pytest
+
 from postclusters.config import ClusterConfig
 from postclusters.operators.features import vectorize_questions
 from postclusters.sources import lines as dump
@@ -106,7 +109,8 @@ def test_export_sets_tags_with_a_line_feed_aside(spark):
                                      ", ".join(f"{c} {t}" for c, t in zip(dump.POSTING_COLUMNS, (
                                          "int", "long", "long", "long", "int", "string"))))
     out = tempfile.mkdtemp(prefix="export-") + "/dump"
-    assert [r["value"] for r in dump.export_posting_lines(postings, out).collect()] == ["1,8,,,0,"]
+    assert sorted(r["value"] for r in dump.export_posting_lines(postings, out).collect()) == ["1,7,,,0,Ja\nva", "1,8,,,0,"]
+    assert [r["value"] for r in spark.read.text(f"{out}/lines").collect()] == ["1,8,,,0,"]
     assert [r["id"] for r in spark.read.parquet(f"{out}/set_aside").collect()] == [7]
 
 
@@ -129,6 +133,41 @@ def test_mark_at_the_start_of_a_file_is_kept(spark, tmp_path):
                     ("plain.csv", 1): "1,3,,,0,Java", ("plain.csv", 2): "1,4,,,0,Java"}
 
 
+def test_compressed_files_are_read_as_they_are(spark, tmp_path):
+    # Made up: small files, which compression makes longer, and a large one, which it makes shorter.
+    lines = {f"{n}.csv.gz": [f"1,{i},,,0,Java" for i in range(n)] for n in (1, 2, 500)}
+    for name, rows in lines.items():
+        (tmp_path / name).write_bytes(gzip.compress("\n".join(rows).encode()))
+    found = sorted((r["source_file"], r["line_no"], r["value"]) for r in dump.scan_posting_lines(spark, str(tmp_path)).collect())
+    assert found == sorted((name, i + 1, v) for name, rows in lines.items() for i, v in enumerate(rows))
+
+
+def test_scanned_lines_are_not_shuffled(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text("1,1,,,0,Java\n" * 100)
+    found = dump.scan_posting_lines(spark, str(tmp_path))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    monkeypatch.setattr(dump, "BROADCAST_SPLITS", 0)  # more splits than may be sent to every task
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = dump.scan_posting_lines(spark, str(tmp_path))
+        assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert sorted(joined.collect()) == sorted(found.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_changed_split_size_is_an_error(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("1,1,,,0,Java\n" * 10_000)
+    found = dump.scan_posting_lines(spark, str(tmp_path))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        with pytest.raises(Exception, match="split size changed"):
+            found.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_no_lines_give_an_empty_table(spark, tmp_path):
     lines = spark.createDataFrame([], "value string, source_file string, line_no long")
     postings, quarantine = dump.load_posts_table(lines, str(tmp_path / "posts"))
