@@ -7,7 +7,7 @@ a language exactly (case, spaces and Unicode all count) become points.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from postclusters.config import ClusterConfig
@@ -15,6 +15,8 @@ from postclusters.functions import language_index, language_name
 from postclusters.operators.threads import answer_stats, chosen_questions
 from postclusters.session import materialize
 
+POINTS_PER_TASK = 4_000  # whose nearest centroids one task finds in a fit pass
+
 
 def encode_language(scored: DataFrame, config: ClusterConfig) -> DataFrame:
     """Add ``lang_index`` to scored questions and drop those with a NULL or unknown tag."""
@@ -68,6 +70,19 @@ def require_vector_count(vectors: DataFrame, expected: int | None) -> int | None
     return row["actual"]
 
 
+def store_vectors(vectors: DataFrame, output: str, expected: int | None = None) -> int:
+    """Write the vectors under ``output`` and return their number, counted while they are written.
+
+    Fails when an expected number is set and differs.
+    """
+    counted = Observation("vectors")
+    vectors.observe(counted, F.count(F.lit(1)).alias("actual")).write.parquet(output)
+    actual = counted.get["actual"]
+    if expected is not None and actual != expected:
+        raise ValueError(f"expected {expected} vectors, found {actual}")
+    return actual
+
+
 def collapse_vectors(vectors: DataFrame) -> DataFrame:
     """Distinct points with their multiplicity: ``x, y, w``.
 
@@ -81,12 +96,14 @@ def collapse_vectors(vectors: DataFrame) -> DataFrame:
 def weighted_points(vectors: DataFrame) -> DataFrame:
     """Collapsed points with lineage cut, for the many passes of a fit.
 
-    The points are few but every pass searches centroids for each of them,
-    so they are spread over all cores by a hash of the point first.
+    Every pass searches centroids for each point, so the points are dealt into
+    tasks by their number: few points don't pay for many tasks.
     """
-    spark = vectors.sparkSession
-    parts = max(1, spark.sparkContext.defaultParallelism)
-    return materialize(collapse_vectors(vectors).repartition(parts, "x", "y"))
+    points = materialize(collapse_vectors(vectors))
+    tasks = -(-points.count() // POINTS_PER_TASK) or 1
+    if tasks > points.rdd.getNumPartitions():
+        return materialize(points.repartition(tasks, "x", "y"))
+    return points.coalesce(tasks)
 
 
 def materialize_vectors(vectors: DataFrame, config: ClusterConfig, output: str) -> DataFrame:

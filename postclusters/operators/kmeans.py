@@ -29,6 +29,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import time
 import uuid
 
 import pyarrow as pa
@@ -42,6 +43,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postclusters.config import ClusterConfig
+from postclusters.session import broadcast_if_small, materialize
 
 CENTROID_SCHEMA = T.StructType([
     T.StructField("centroid_id", T.LongType(), False),
@@ -60,6 +62,8 @@ HISTORY_SCHEMA = T.StructType([
     T.StructField("move", T.LongType(), False),
 ])
 
+SAVE_SECONDS = 10  # at most some more than these are lost when a fit stops
+
 Centroid = tuple[int, int, int]
 
 
@@ -223,9 +227,21 @@ def assign(points: DataFrame, centroids: Sequence[Centroid], config: ClusterConf
     return assign_models(points, [((), centroids)], [], config, stats)
 
 
-def assign_clusters(vectors: DataFrame, centroids: Sequence[Centroid], config: ClusterConfig) -> DataFrame:
-    """Label every vector with its nearest centroid: ``question_id, x, y, centroid_id, cx, cy, d2``."""
-    return assign(vectors.select("question_id", "x", "y"), centroids, config)
+def assign_clusters(vectors: DataFrame, centroids: Sequence[Centroid], config: ClusterConfig,
+                    points: DataFrame | None = None) -> DataFrame:
+    """Label every vector with its nearest centroid: ``question_id, x, y, centroid_id, cx, cy, d2``.
+
+    Centroids are searched once per distinct point, and each vector looks up
+    its point's label, so the work per vector doesn't grow with K. ``points``
+    holds the distinct ``x, y`` where they are known; otherwise the vectors are
+    stored first, as they are then read twice.
+    """
+    vectors = vectors.select("question_id", "x", "y")
+    if points is None:
+        vectors = materialize(vectors)
+        points = vectors.select("x", "y").distinct()
+    labels = broadcast_if_small(assign(points.select("x", "y"), centroids, config))
+    return vectors.join(labels, ["x", "y"]).select("question_id", "x", "y", "centroid_id", "cx", "cy", "d2")
 
 
 def _cluster_sums(assigned: DataFrame, keys: list[str]) -> DataFrame:
@@ -369,21 +385,13 @@ def fit_many(points: DataFrame, seeds: dict[int, list[Centroid]], config: Cluste
 
     view = f"fit_points_{uuid.uuid4().hex}"
     points.select("x", "y", "w").createOrReplaceTempView(view)
-    # Finished passes are written by a background thread while the next pass
-    # runs; a pass lost in a stop is recomputed on resume, with the same result.
-    writer = ThreadPoolExecutor(max_workers=1)
-    pending: list[Future] = []
+    writer = PassWriter(spark, state_dir) if state_dir is not None else None
     try:
-        save = None
-        if state_dir is not None:
-            def save(rows: list[tuple]) -> None:
-                pending.append(writer.submit(_save_pass, spark, state_dir, rows))
-        _run_passes(spark, view, states, stats, config, save)
-        for job in pending:
-            job.result()
+        _run_passes(spark, view, states, stats, config, writer and writer.save)
     finally:
-        writer.shutdown(wait=True)
         spark.catalog.dropTempView(view)
+        if writer:
+            writer.close()
     return FitResult(states=states, eta=config.eta)
 
 
@@ -432,12 +440,41 @@ def _history_table(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(table)
 
 
-def _save_pass(spark: SparkSession, state_dir: str, rows: list[tuple]) -> None:
-    """Write one finished pass; Spark publishes the folder only once it is complete."""
-    if not rows:
-        return
-    path = f"{state_dir}/pass={rows[0][1]:05d}"
-    _history_table(spark, rows).write.mode("overwrite").parquet(path)
+class PassWriter:
+    """Writes finished passes in the background, those of some seconds together.
+
+    A write takes about as long as a quick pass, so one write per pass would
+    slow the fit down. Passes lost in a stop are computed again on resuming,
+    with the same result.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str):
+        self.spark, self.state_dir = spark, state_dir
+        self.thread = ThreadPoolExecutor(max_workers=1)
+        self.waiting: list[tuple] = []
+        self.job: Future | None = None
+        self.began = time.monotonic()
+
+    def save(self, rows: list[tuple]) -> None:
+        self.waiting += rows
+        if time.monotonic() - self.began > SAVE_SECONDS and (self.job is None or self.job.done()):
+            self.write()
+
+    def write(self) -> None:
+        """Write what waits into a folder named after its last pass; Spark publishes it once it is complete."""
+        if self.job:
+            self.job.result()
+        if rows := self.waiting:
+            path = f"{self.state_dir}/pass={rows[-1][1]:05d}"
+            self.waiting, self.began = [], time.monotonic()
+            self.job = self.thread.submit(lambda: _history_table(self.spark, rows).write.mode("overwrite").parquet(path))
+
+    def close(self) -> None:
+        """Write the rest and wait for it, also when the fit has failed."""
+        self.write()
+        if self.job:
+            self.job.result()
+        self.thread.shutdown()
 
 
 def _fit_digest(points: DataFrame, states: dict[int, FitState], config: ClusterConfig) -> str:
@@ -461,9 +498,9 @@ def _resume(spark: SparkSession, state_dir: str, states: dict[int, FitState], et
         saved = spark.read.schema(HISTORY_SCHEMA).parquet(state_dir)
     except AnalysisException:
         return
-    passes: dict[tuple[int, int], list[tuple]] = {}
+    passes: dict[tuple[int, int], set[tuple]] = {}
     for r in saved.select(*HISTORY_SCHEMA.fieldNames()).collect():
-        passes.setdefault((int(r[0]), int(r[1])), []).append(tuple(int(v) for v in r))
+        passes.setdefault((int(r[0]), int(r[1])), set()).add(tuple(int(v) for v in r))
     while running := [s for s in states.values() if not s.done]:
         found = {s.k: sorted(passes.get((s.k, s.passes + 1), [])) for s in running}
         if any([h[2:5] for h in found[s.k]] != s.centroids for s in running):

@@ -57,25 +57,40 @@ def cluster_median_score(labelled: DataFrame, keys: Sequence[str] = ()) -> DataF
     ).select(*keys, "cx", "cy", F.col("m").cast("long").alias("median_score"))
 
 
-def cluster_summary(labelled: DataFrame, config: ClusterConfig, keys: Sequence[str] = ()) -> DataFrame:
-    """One ranked row per non-empty cluster, highest median first, ties by ``cx, cy``.
+def cluster_statistics(labelled: DataFrame, config: ClusterConfig, keys: Sequence[str] = ()) -> DataFrame:
+    """The summary columns of every non-empty cluster but the rank, and ``d2_sum``, from one aggregation.
 
-    With ``keys`` (such as ``k``) the clusters of several models are
-    summarized at once and ranked within each model. The ranking window
-    runs over the summary, at most one row per centroid.
+    Each language has a sum of its own, so the points are labelled and read once.
     """
-    keys = list(keys)
-    stats = labelled.groupBy(*keys, "cx", "cy").agg(
+    index = F.floor(F.col("x") / F.lit(config.lang_spread))
+    in_language = [F.struct(F.coalesce(F.sum(F.when(index == i, F.col("w"))), F.lit(0)).alias("n"), F.lit(-i).alias("neg_i"))
+                   for i in range(len(config.languages))]
+    names = F.array(*map(F.lit, config.languages))
+    return labelled.groupBy(*keys, "cx", "cy").agg(
         F.sum("w").cast("long").alias("cluster_size"),
         F.percentile(F.col("y"), F.lit(0.5), F.col("w")).cast("long").alias("median_score"),
+        F.array_max(F.array(*in_language)).alias("top"),  # ties to the lowest index
+        F.sum(F.col("d2").cast(T.DecimalType(38, 0)) * F.col("w")).alias("d2_sum"),
+    ).select(
+        *keys, "cx", "cy", F.when(F.col("top.n") > 0, F.get(names, -F.col("top.neg_i"))).alias("language"),
+        F.expr("(top.n * 100) div cluster_size").cast("double").alias("language_pct"), "cluster_size", "median_score", "d2_sum",
     )
-    dominant = cluster_dominant_language(labelled, config, keys)
-    order = Window.partitionBy(*keys).orderBy(F.desc("median_score"), "cx", "cy")
-    return (
-        stats.join(dominant, [*keys, "cx", "cy"])
-        .withColumn("rank", F.row_number().over(order))
-        .select(*keys, *SUMMARY_COLUMNS)
-    )
+
+
+def cluster_summary(labelled: DataFrame, config: ClusterConfig, keys: Sequence[str] = (),
+                    sse: str | None = None) -> DataFrame:
+    """One ranked row per non-empty cluster, highest median first, ties by ``cx, cy``.
+
+    With ``keys`` (such as ``k``) the clusters of several models are
+    summarized at once and ranked within each model. The ranking window
+    runs over the summary, at most one row per centroid. ``sse`` names a column
+    for the model's summed squared distance, if it is wanted.
+    """
+    model = Window.partitionBy(*keys)
+    ranked = cluster_statistics(labelled, config, keys).withColumn(
+        "rank", F.row_number().over(model.orderBy(F.desc("median_score"), "cx", "cy")))
+    error = [F.sum("d2_sum").over(model).cast("double").alias(sse)] if sse else []
+    return ranked.select(*keys, *SUMMARY_COLUMNS, *error)
 
 
 def cluster_score_profile(labelled: DataFrame) -> DataFrame:

@@ -6,14 +6,16 @@ least K vectors takes ranks 1..K; a shorter language with n vectors fills
 slot s with rank ``1 + h(s) mod n``, where ``h(s)`` is the first eight hex
 digits of the MD5 of ``'<seed>:<x>:slot:<s>'``, so its seeds repeat.
 
-Only the top K of each language are ever needed, and Spark applies that
-limit inside each map task before the shuffle, so even a language holding
-most of the data sends at most K rows per task. No join is needed: each
-candidate emits the slots it fills.
+Only the top K of each language are ever needed. They are found in two stages,
+first within groups of tasks and then among the groups, and each task sends K
+rows of a language at most, so no task reads K rows from every other one. No
+join is needed: each candidate emits the slots it fills.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,20 @@ from postclusters.config import ClusterConfig
 from postclusters.functions import seed_rank_key, slot_hash
 
 
+def first_of_each(rows: DataFrame, group: str, order: list[str], k: int) -> DataFrame:
+    """The first ``k`` rows of each ``group`` in ``order``, with their ``rank``, found in two stages.
+
+    With n shuffle partitions there are about sqrt(n) groups of tasks, so both
+    stages bring together about ``k * sqrt(n)`` rows of a group.
+    """
+    shuffled = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranked = rows.withColumn("tasks", F.spark_partition_id() % (math.isqrt(shuffled) + 1))
+    for keys in ([group, "tasks"], [group]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        ranked = ranked.withColumn("rank", place).where(F.col("rank") <= k)
+    return ranked.drop("tasks")
+
+
 def ranked_candidates(vectors: DataFrame, k: int, seed: int) -> DataFrame:
     """The first K vectors of each language in hash order: ``x, rank, question_id, y, n``.
 
@@ -28,11 +44,9 @@ def ranked_candidates(vectors: DataFrame, k: int, seed: int) -> DataFrame:
     it is counted over the same partitioning as the ranking, so it costs no
     further shuffle.
     """
-    order = Window.partitionBy("x").orderBy("hkey", "question_id")
+    keyed = vectors.select("question_id", "x", "y", seed_rank_key(seed, F.col("x"), F.col("question_id")).alias("hkey"))
     return (
-        vectors.select("question_id", "x", "y", seed_rank_key(seed, F.col("x"), F.col("question_id")).alias("hkey"))
-        .withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= k)
+        first_of_each(keyed, "x", ["hkey", "question_id"], k)
         .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("x")))
         .select("x", "rank", "question_id", "y", "n")
     )

@@ -13,9 +13,10 @@ lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postclusters.session import broadcast_if_small
 from postclusters.sources.tables import POSTING_FIELDS
 
 QUESTION = 1
@@ -120,3 +121,24 @@ def question_high_score(posts: DataFrame) -> DataFrame:
         .join(answer_stats(posts), "question_id", "inner")
         .select("question_id", "tag", F.greatest(F.col("max_score"), F.lit(0)).alias("high_score"))
     )
+
+
+def thread_chunks(posts: DataFrame, most: int = 10_000) -> DataFrame:
+    """Every thread's answers in rows of bounded size: ``question_id, chunk, answers``.
+
+    Each answer row with a parent is in exactly one chunk of at most ``most``
+    answers, sorted by ``(id, score)`` within it; chunk numbers are unique in a
+    thread. Threads with more answers are dealt out before they are sorted,
+    so no task holds a large one.
+    """
+    answers = posts.where((F.col("posting_type") == ANSWER) & F.col("parent_id").isNotNull()).select(
+        F.col("parent_id").alias("question_id"), F.struct(*POSTING_FIELDS).alias("answer"))
+    large = broadcast_if_small(answer_stats(posts).where(F.col("n_answers") > most).select(
+        "question_id", F.ceil(F.col("n_answers") / most).alias("parts")))
+    dealt = answers.join(large, "question_id", "left").withColumn("parts", F.coalesce("parts", F.lit(1))).withColumn(
+        "part", F.monotonically_increasing_id() % F.col("parts"))
+    place = F.row_number().over(Window.partitionBy("question_id", "part").orderBy("answer.id", "answer.score"))
+    chunk = F.col("part") + F.col("parts") * F.floor((place - 1) / most)
+    return dealt.withColumn("chunk", chunk).groupBy("question_id", "chunk").agg(F.collect_list(
+        F.struct(F.col("answer.id").alias("k1"), F.col("answer.score").alias("k2"), "answer")).alias("a")).select(
+        "question_id", "chunk", F.transform(F.sort_array("a"), lambda e: e["answer"]).alias("answers"))

@@ -108,11 +108,7 @@ def model_sse(labelled: DataFrame) -> DataFrame:
 
 def model_reports(points: DataFrame, models: Sequence[Model], config: ClusterConfig) -> DataFrame:
     """Cluster summary plus the model's SSE for every model: ``section, k, <summary>, sse``."""
-    labelled = labelled_models(points, models, config)
-    summary = cluster_summary(labelled, config, keys=["section", "k"])
-    return summary.join(model_sse(labelled), ["section", "k"]).select(
-        "section", "k", *SUMMARY_COLUMNS, "sse"
-    )
+    return cluster_summary(labelled_models(points, models, config), config, keys=["section", "k"], sse="sse")
 
 
 def summarize(points: DataFrame, centroids: Sequence[Centroid], config: ClusterConfig, k: int) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from postclusters.config import ClusterConfig
 from postclusters.operators import approx, features, float_model, kmeans, quality, report, seeding, threads
 from postclusters.plans import clustering
+from postclusters.runs import Run, files_version
 from postclusters.session import scratch_path
 from postclusters.sources import lines as dump
 from postclusters.sources.tables import (
@@ -405,8 +406,8 @@ def sweep_k_reports(spark: SparkSession, folder: str) -> DataFrame:
 def question_cluster_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector with its nearest final centroid of the default fit."""
     vectors, config = _vectors(spark, folder)
-    _, result = clustering.fit_vectors(vectors, config, [config.k])
-    labelled = kmeans.assign_clusters(vectors, result.centroids(config.k), config)
+    points, result = clustering.fit_vectors(vectors, config, [config.k])
+    labelled = kmeans.assign_clusters(vectors, result.centroids(config.k), config, points)
     return features.with_language(labelled, config).select(
         "question_id", "language", F.col("y").alias("high_score"), "centroid_id", "cx", "cy", "d2"
     )
@@ -420,11 +421,23 @@ def cluster_posts(spark: SparkSession, folder: str) -> DataFrame:
     return clustering.cluster_vectors(vectors, config, output=scratch_path(spark, "cluster_posts"))
 
 
-def cluster_postings(spark: SparkSession, folder: str, expected: int | None = None) -> DataFrame:
-    """The main job from dump lines: ingest with quarantine, vectors, K = 45 fit and report."""
-    vectors, config, _ = _line_vectors(spark, folder)
-    config = config.with_(expected_vectors=expected)
-    return clustering.cluster_vectors(vectors, config, output=scratch_path(spark, "cluster_postings"))
+def cluster_postings(spark: SparkSession, folder: str, expected: int | None = None, output: str | None = None,
+                     **parameters) -> DataFrame:
+    """The main job from dump lines: ingest with quarantine, vectors, K = 45 fit and report.
+
+    A later call with the same ``output`` goes on where this one stopped: with
+    the stages that are finished and, within the fit, with the passes that are.
+    Changed lines or parameters start the stages anew that depend on them.
+    """
+    config = config_for(spark, folder).with_(**parameters)
+    run = Run(spark, output or scratch_path(spark, "cluster_postings"))
+    lines = read_post_lines(spark, folder)
+    postings = run.stage("postings", files_version(lines), lambda out: dump.load_posts_table(lines, out))
+    vectors = run.stage("vectors", (postings, config.languages, config.lang_spread, expected), lambda out: features.store_vectors(
+        features.vectorize_questions(dump.read_loaded_postings(spark, postings), config), out, expected))
+    report_dir = run.stage("report", (vectors, config), lambda out: clustering.cluster_vectors(
+        spark.read.parquet(vectors), config, output=out, state_dir=f"{run.path}/passes"))
+    return spark.read.parquet(f"{report_dir}/summary")
 
 
 def cluster_dump_folder(spark: SparkSession, path: str, config: ClusterConfig = ClusterConfig(),

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from postclusters.config import ClusterConfig
 from postclusters.functions import language_index
 from postclusters.operators.features import vectorize_questions
-from postclusters.operators.kmeans import assign_clusters
+from postclusters.operators.kmeans import assign
 from postclusters.session import materialize
 from postclusters.sources.tables import EVENT_SCHEMA, POSTING_FIELDS
 from postclusters.streaming.events import batch_folder_sink, read_batches, run_available
@@ -199,7 +199,7 @@ def track_assignments(events: DataFrame, run: str, centroids, config: ClusterCon
     """Every stream question's nearest centroid, kept current as its answers change."""
     def refresh(relevant: DataFrame) -> DataFrame:
         vectors = stream_question_vectors(relevant, config)
-        return assign_clusters(vectors, centroids, config).select("question_id", *[n for n, _ in ASSIGN_COLUMNS])
+        return assign(vectors, centroids, config).select("question_id", *[n for n, _ in ASSIGN_COLUMNS])
 
     return track_per_question(events, run, refresh, ASSIGN_COLUMNS)
 

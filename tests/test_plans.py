@@ -6,8 +6,9 @@ from __future__ import annotations
 
 import tempfile
 
-from postclusters.operators import features, kmeans, threads
-from postclusters.plans import jobs
+from postclusters.operators import features, kmeans, seeding, threads
+from postclusters.plans import clustering, jobs
+from postclusters.session import materialize
 from postclusters.sources.tables import config_for, read_posts
 
 
@@ -37,7 +38,7 @@ def test_vector_scan_prunes_and_pushes(spark, small_dir):
 def test_fit_pass_inlines_centroids(spark, small_dir):
     config = config_for(spark, small_dir)
     vectors = features.vectorize_questions(read_posts(spark, small_dir), config)
-    points = features.weighted_points(vectors)
+    points = materialize(features.collapse_vectors(vectors).repartition(4, "x", "y"))
     cents = jobs._stored(spark, small_dir, "k45")
     labelled = kmeans.assign_models(points.select("x", "y", "w"), [((45,), cents)], [("k", "int")], config)
     step = kmeans._cluster_sums(labelled, ["k", "cx", "cy"])
@@ -47,6 +48,27 @@ def test_fit_pass_inlines_centroids(spark, small_dir):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+def test_labels_are_looked_up_by_point_and_reports_label_once(spark, small_dir):
+    config = config_for(spark, small_dir)
+    vectors = features.vectorize_questions(read_posts(spark, small_dir), config)
+    cents = jobs._stored(spark, small_dir, "k45")
+    labelled = kmeans.assign_clusters(vectors, cents, config)
+    plan = plan_text(labelled)
+    assert "BroadcastHashJoin [x" in plan and "array_min" not in plan  # centroids were searched per distinct point
+    in_place = kmeans.assign(vectors, cents, config).select(labelled.columns)
+    assert sorted(labelled.collect()) == sorted(in_place.collect())
+    points = features.weighted_points(vectors)
+    reports = clustering.model_reports(points, [clustering.Model("a", 45, cents)], config)
+    assert plan_text(reports).count("Scan ExistingRDD") == 1
+
+
+def test_seeds_do_not_depend_on_how_vectors_are_dealt(spark, small_dir):
+    config = config_for(spark, small_dir)
+    vectors = features.vectorize_questions(read_posts(spark, small_dir), config)
+    drawn = [sorted(seeding.sample_seeds(vectors.repartition(n), config, 5).collect()) for n in (1, 40)]
+    assert drawn[0] == drawn[1]
+
+
 def test_materialized_vectors_are_replaced_on_rerun(spark, small_dir):
     config = config_for(spark, small_dir)
     vectors = features.vectorize_questions(read_posts(spark, small_dir), config)

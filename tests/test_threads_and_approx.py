@@ -7,8 +7,10 @@ import math
 
 import pytest
 
+from postclusters.operators import threads
 from postclusters.plans import jobs
 from postclusters.reference_sql import reference_sql
+from postclusters.sources.tables import read_posts
 from tests.conftest import duck_for
 
 
@@ -37,6 +39,21 @@ def test_group_threads_matches_plain_grouping(spark, odd_dir):
         assert sorted(answer_rows, key=repr) == sorted(expected[qid][1], key=repr)
 
 
+@pytest.mark.parametrize("most", [7, 10_000])
+def test_chunks_rebuild_every_thread(spark, odd_dir, most):
+    posts = read_posts(spark, odd_dir)
+    rebuilt: dict = {}
+    seen = set()
+    for r in threads.thread_chunks(posts, most).collect():
+        assert 0 < len(r["answers"]) <= most and (r["question_id"], r["chunk"]) not in seen
+        assert [(a["id"], a["score"]) for a in r["answers"]] == sorted((a["id"], a["score"]) for a in r["answers"])
+        seen.add((r["question_id"], r["chunk"]))
+        rebuilt.setdefault(r["question_id"], []).extend(map(tuple, r["answers"]))
+    for r in threads.group_threads(posts).collect():
+        assert sorted(rebuilt[r["question_id"]], key=repr) == sorted(map(tuple, r["answers"]), key=repr)
+    assert max(map(len, rebuilt.values())) > 7
+
+
 def ranks_ok(values: list[int], answer: int, q: float) -> bool:
     """Whether ``answer`` occupies a position within 1 % of n of ceil(q n)."""
     ordered = sorted(values)
