@@ -25,6 +25,7 @@ from postclusters.session import materialize, scratch_path
 
 WORD_BITS = 20                # words and pairs with a share of 2**-20 of all tokens or more go to every task
 DISCOUNTED = 5                # counts up to this are discounted
+FLATTEST = -1.01              # slope of the smoothed counts of counts; counts are only discounted if they fall faster than 1 / r
 END = b""                     # the token after a text's last word
 TOKENS = 3_000_000            # tokens a task counts before it hands on the counts
 REMEMBERED = 600_000          # words whose numbers one worker keeps
@@ -45,17 +46,16 @@ def pair_keys(histories: np.ndarray, words: np.ndarray) -> np.ndarray:
 def discounts(count_of_counts: np.ndarray) -> np.ndarray:
     """Katz's factors for the counts 0 to DISCOUNTED + 1, from how many n-grams have each count.
 
-    Where the counts of counts are too irregular for Good-Turing, nothing is discounted.
+    The counts of counts are smoothed by a straight line through their
+    logarithms, since single ones can be irregular. With fewer than two of them
+    there is no line, and nothing is discounted.
     """
-    n = count_of_counts.astype(float)
-    factors = np.ones(DISCOUNTED + 2)
-    if (n[1:] > 0).all():
-        r = np.arange(1, DISCOUNTED + 1)
-        rest = (DISCOUNTED + 1) * n[DISCOUNTED + 1] / n[1]
-        if rest < 1:
-            found = ((r + 1) * n[r + 1] / (r * n[r]) - rest) / (1 - rest)
-            if ((found > 0) & (found <= 1)).all():
-                factors[1:-1] = found
+    r, n = np.arange(1, DISCOUNTED + 2), count_of_counts[1:]
+    factors, met = np.ones(DISCOUNTED + 2), n > 0
+    if met.sum() > 1:
+        slope = min(np.polyfit(np.log(r[met]), np.log(n[met]), 1)[0], FLATTEST)
+        corrected, rest = ((r[:-1] + 1) / r[:-1]) ** (1 + slope), (DISCOUNTED + 1) ** (1 + slope)
+        factors[1:-1] = (corrected - rest) / (1 - rest)
     return factors
 
 

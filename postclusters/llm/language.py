@@ -15,7 +15,9 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+
+from postclusters.operators.seeding import first_of_each
 
 UNKNOWN = "und"      # language of a text without letters
 PIECE = 12           # words of one language in a row in the training sequences
@@ -25,7 +27,7 @@ CHUNK = 64           # words that forward-backward takes as one unit in a long t
 WORDS = 200_000      # words of a batch labelled at once
 REMEMBERED = 400_000  # distinct words whose scores one worker keeps
 
-find_words = re.compile(r"[^\W\d_]+").findall
+find_words = re.compile(r"[^\W\d_]{1,40}").findall  # a longer run without spaces counts as several words
 
 
 def has_letters(text: Column) -> Column:
@@ -162,8 +164,7 @@ def training_pieces(docs: DataFrame, per_language: int) -> list[tuple[str, list[
     """
     docs = docs.where(F.col("lang").isNotNull() & has_letters(F.col("text"))).select(
         "lang", "text", F.xxhash64("text").alias("hash"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    first = docs.select("lang", "hash").distinct().withColumn("place", place).where(F.col("place") <= per_language)
+    first = first_of_each(docs.select("lang", "hash").distinct(), "lang", ["hash"], per_language)
     picked = docs.join(F.broadcast(first.select("lang", "hash")), ["lang", "hash"], "left_semi").groupBy(
         "lang", "hash").agg(F.min("text").alias("text"))
 
@@ -173,7 +174,7 @@ def training_pieces(docs: DataFrame, per_language: int) -> list[tuple[str, list[
             for lang, text in zip(batch["lang"], batch["text"]):
                 words = find_words(text.lower())
                 for at in np.unique(np.linspace(0, max(0, len(words) - PIECE), PIECES).astype(int)):
-                    out.append((lang, [w[:40] for w in words[at : at + PIECE]]))
+                    out.append((lang, words[at : at + PIECE]))
             yield pd.DataFrame([x for x in out if x[1]], columns=["lang", "words"])
 
     found = picked.select("lang", "text").mapInPandas(pieces, "lang string, words array<string>")
@@ -238,11 +239,17 @@ def fit_language(docs: DataFrame, per_language: int = 500, steps: int = 50, seed
 
 
 def language(docs: DataFrame, model: LanguageModel, text: Column) -> Column:
-    """The struct ``lang_pred, score`` of each text; ``und`` and 0 for one that is null or has no letter."""
+    """The struct ``lang_pred, score`` of each text; ``und`` and 0 for one that is null or has no letter.
+
+    Of equally likely languages, the first by name is taken. Each row is
+    labelled by itself, whatever other rows and columns there are.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         return shared.value.predict(texts)
 
-    return predict(text)
+    # Words can consist of numerals such as fractions, which are no letters.
+    nothing = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    return F.when(has_letters(text), predict(text)).otherwise(nothing)

@@ -110,6 +110,7 @@ def test_language_model_sums_to_one_and_beats_single_words(spark):
     texts = [" ".join(words() for _ in range(40)) for _ in range(100)] + [None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     model = fit_katz(docs)
+    assert all((0 < f).all() and (f[1:6] < 1).all() for f in (model.factors, model.pair_factors))
     alone = model.word_probability(model.counts)
     assert alone.sum() + model.unseen == pytest.approx(1)  # every word of so small a corpus is frequent
     keys, n = np.array(model.pairs.collect()).T
