@@ -10,9 +10,8 @@ folder of the session's checkpoint root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from postclusters.operators import features, kmeans, report
+from postclusters.operators import features, kmeans
 from postclusters.plans import clustering
 from postclusters.session import scratch_path
 from postclusters.sources.tables import (
@@ -103,18 +102,7 @@ def stream_cluster_summary(spark: SparkSession, folder: str, set_name: str = REP
     config = config_for(spark, folder)
     cents = kmeans.collect_centroids(read_centroid_set(spark, folder, set_name))
     run = run or scratch_path(spark, "stream_summary")
-    changes = f"{run}/changes"
-
-    def summarize(batch_id: int) -> None:
-        vectors = versions.stream_question_vectors(versions.current_versions(spark, changes), config)
-        points = features.collapse_vectors(vectors)
-        summary = report.cluster_summary(report.labelled_points(points, cents, config), config)
-        summary.write.mode("overwrite").parquet(f"{run}/summary/batch={batch_id}")
-
-    versions.track_versions(ev.table_event_stream(spark, folder), changes, f"{run}/_checkpoint", summarize)
-    written = spark.read.parquet(f"{run}/summary")
-    latest = written.agg(F.max("batch")).first()[0]
-    return written.where(F.col("batch") == latest).drop("batch")
+    return versions.track_cluster_summary(ev.table_event_stream(spark, folder), run, cents, config)
 
 
 def refresh_vectors_from_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:

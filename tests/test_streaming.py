@@ -9,6 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from postclusters.config import ClusterConfig
+from postclusters.operators import features, report
 from postclusters.sources.tables import EVENT_SCHEMA
 from postclusters.streaming import events as ev
 from postclusters.streaming import versions
@@ -144,6 +145,38 @@ def test_high_scores_follow_rescoring_across_batches(spark):
     assert got == {100: (2, 0), 200: (1, 4)}
 
 
+def test_a_batch_reads_only_the_threads_it_touched(spark):
+    """Made-up stream: many answered questions, then small batches that move and re-score single answers."""
+    src = tempfile.mkdtemp(prefix="events-")
+    run = tempfile.mkdtemp(prefix="summary-")
+    config = ClusterConfig()
+    centroids = [(0, 50_000, 0), (1, 150_000, 5)]
+    relevant = []
+
+    def refresh(current):
+        relevant.append(current.count())
+        return versions.stream_high_scores(current)
+
+    many = [e for i in range(200) for e in (event(2 * i, i, 1, 1, 2 * i, tag="Java"),
+                                            event(2 * i + 1, i, 1, 2, 2 * i + 1, parent=2 * i, score=i % 7))]
+    batches = [many,
+               [event(1001, 500, 1, 2, 1, parent=2, score=9)],      # leaves question 0 for question 2
+               [event(1002, 510, 1, 2, 3, parent=2, score=-4), event(1003, 510, 1, 1, 4, tag="Python")],
+               [event(1004, 520, 1, 3, 999)]]                        # belongs to no question
+    for n, rows in enumerate(batches):
+        write_batch(spark, src, f"b{n}", rows)
+        stream = lambda: ev.event_stream(spark, f"{src}/*", base_path=src)
+        scores = versions.track_per_question(stream(), f"{run}/scores", refresh, [("n_answers", "bigint"), ("high_score", "int")])
+        summary = versions.track_cluster_summary(stream(), f"{run}/summary", centroids, config)
+        events = spark.createDataFrame([e for b in batches[: n + 1] for e in b], EVENT_SCHEMA)
+        current = versions.latest_versions(events).select("v.*")
+        assert sorted(scores.collect()) == sorted(versions.stream_high_scores(current).collect())
+        points = features.collapse_vectors(versions.stream_question_vectors(current, config))
+        expected = report.cluster_summary(report.labelled_points(points, centroids, config), config)
+        assert sorted(summary.select(expected.columns).collect()) == sorted(expected.collect())
+    assert relevant == [400, 4, 5, 0]
+
+
 def test_stream_jobs_equal_batch_reading(spark, odd_dir):
     from postclusters.sources.tables import read_post_events
     from postclusters.streaming import jobs
