@@ -18,7 +18,8 @@ from corpus_pipeline import keep_known_languages
 from postclusters.llm.bpe import encode_texts
 from postclusters.llm.katz import WORD_BITS, discounts, fit_katz, score_texts
 from postclusters.llm.language import fit_language, language, training_pieces
-from postclusters.llm.licenses import scan_licenses
+from postclusters.llm.license_texts import TEXTS
+from postclusters.llm.licenses import NOTICES, PHRASES, scan_licenses
 from postclusters.llm.packing import bucket_bounds, pack
 from postclusters.llm.pieces import count_pieces
 from postclusters.llm.quality import fit_quality, isotonic, statistics
@@ -104,6 +105,27 @@ def test_licence_phrases_match_a_plain_search(spark, odd_texts):
     assert {m["label"] for r in found for m in r["matches"]} >= {"cc-by-nc", "gpl-3.0"}
 
 
+def test_changed_and_shortened_licence_texts_are_found(spark):
+    """Copies in other letters, with inserted words, cut in half and repeated; a key phrase alone is no copy."""
+    filler = "some words about nothing in particular " * 40
+    docs, expected = [], {}
+    for n, (label, key, text) in enumerate(TEXTS):
+        words = text.split()
+        half = max(len(words) // 2, 30)
+        changed = [text, filler + text.upper() + filler, " ".join(words[:22] + ["made", "up", "words"] + words[22:]),
+                   " ".join(words[:half]) if label != "zlib" else " ".join(words[half:]), text + " " + text]
+        for i, copy in enumerate(changed):
+            docs.append((10 * n + i, copy))
+            expected[10 * n + i] = label, True
+        docs.append((10 * n + 9, filler + key + filler))
+        expected[10 * n + 9] = label, False
+    short = {notice.label for notice in PHRASES + NOTICES}
+    for r in scan_licenses(spark.createDataFrame(docs, "doc_id long, text string")).collect():
+        label, is_copy = expected[r["doc_id"]]
+        labels = {m["label"] for m in r["matches"]}
+        assert label in labels if is_copy else label not in labels - short, r["doc_id"]
+
+
 def test_language_model_sums_to_one_and_beats_single_words(spark):
     rng = random.Random(2)
     words = lambda: rng.choice(["new york", "old town", f"w{rng.randint(0, 300)}"])
