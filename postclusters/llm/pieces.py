@@ -1,18 +1,17 @@
 """Token counts of whole texts under a sentencepiece model.
 
 A text is cut into pre-tokens that no vocabulary piece can span, so its token
-count is the sum over its distinct pre-tokens of frequency times pieces. Each
-Python worker runs the model once per distinct pre-token it meets and keeps
-the count; the token ids of a text never exist.
+count is the sum of their pieces. Each Python worker runs the model once per
+distinct pre-token it meets, for many texts in one call, and keeps the count;
+the token ids of a text never exist.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections import Counter
+from collections.abc import Iterable, Iterator
 from functools import cached_property
-from operator import mul
 
 import pandas as pd
 import sentencepiece
@@ -22,6 +21,7 @@ MARK = "▁"  # how sentencepiece writes a space
 
 # Pre-tokens one worker remembers; beyond it the memory is emptied and refilled.
 REMEMBERED = 600_000
+CHARACTERS = 100_000  # of the texts whose new pre-tokens go to the model in one call
 
 runs = re.compile(r"\n[^ \n]*| +[^ \n]*").findall
 
@@ -62,22 +62,34 @@ class PieceCounter:
             return [t[t[0] == " " :] for t in runs(" " + text)]
         return text.replace("\n", " \n").split(" ")
 
-    def count(self, text: str | None) -> int:
-        if not text:
-            return 0
-        frequencies = Counter(self.pretokens(text.replace(MARK, " ")))
-        known = self.known
-        pieces = [*map(known.get, frequencies)]
-        if None in pieces:
-            if len(known) > REMEMBERED:
-                known.clear()
-                known[""] = 1
-            new = [t for t in frequencies if t not in known]
+    def counts(self, texts: list[str | None]) -> list[int]:
+        """The pieces of each text. The model is called once, for all pre-tokens of the texts that are not known yet."""
+        parts = [self.pretokens(t.replace(MARK, " ")) if t else [] for t in texts]
+        distinct = set().union(*parts)
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+            self.known[""] = 1
+        # Those of these texts alone make a small table, which is faster to read than all known ones.
+        pieces = dict(zip(distinct, map(self.known.get, distinct)))
+        if new := [t for t, n in pieces.items() if n is None]:
             # The model puts a space in front of its input, which is one piece too many before a line feed.
             encoded = self.processor.encode(new, num_threads=1)
-            known.update((t, len(ids) - (t[0] == "\n" and self.separable)) for t, ids in zip(new, encoded))
-            pieces = map(known.__getitem__, frequencies)
-        return sum(map(mul, frequencies.values(), pieces))
+            found = {t: len(ids) - (t[0] == "\n" and self.separable) for t, ids in zip(new, encoded)}
+            self.known.update(found)
+            pieces.update(found)
+        return [sum(map(pieces.__getitem__, part)) for part in parts]
+
+
+def groups(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
+    """The texts in order, in lists that end once they hold ``CHARACTERS``."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text or "")
+        if size >= CHARACTERS:
+            yield group
+            group, size = [], 0
+    yield group
 
 
 def read_file(path: str) -> bytes:
@@ -105,7 +117,7 @@ def count_pieces(docs: DataFrame, model_path: str | None = None, id_col: str = "
             yield pd.DataFrame({
                 "id": batch["id"],
                 "n_bytes": [len(t.encode()) if t else 0 for t in texts],
-                "n_tokens": [pieces.count(t) for t in texts],
+                "n_tokens": [n for group in groups(texts) for n in pieces.counts(group)],
             })
 
     kind = docs.schema[id_col].dataType.simpleString()

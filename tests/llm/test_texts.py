@@ -21,7 +21,7 @@ from postclusters.llm.language import fit_language, language, training_pieces
 from postclusters.llm.license_texts import TEXTS
 from postclusters.llm.licenses import NOTICES, PHRASES, scan_licenses
 from postclusters.llm.packing import bucket_bounds, pack
-from postclusters.llm.pieces import count_pieces
+from postclusters.llm.pieces import PieceCounter, count_pieces, read_file
 from postclusters.llm.quality import fit_quality, isotonic, statistics
 from postclusters.llm.simhash import near_duplicates, simhash
 
@@ -55,6 +55,24 @@ def test_token_counts_match_the_library(odd_docs):
                           for r in odd_docs.collect())
 
 
+def test_many_texts_take_one_call_of_the_model(odd_texts):
+    counter = PieceCounter(read_file(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    model, calls = counter.processor, []
+
+    class Recorded:
+        def __getattr__(self, name):
+            return getattr(model, name)
+
+        def encode(self, texts, **options):
+            calls.append(texts)
+            return model.encode(texts, **options)
+
+    counter.processor = Recorded()
+    expected = [len(model.encode(t or "")) for t in odd_texts]
+    assert counter.counts(odd_texts) == counter.counts(odd_texts) == expected
+    assert len(calls) == 1 and len(set(calls[0])) == len(calls[0])
+
+
 def test_ids_and_decoded_text_match_the_library(odd_docs):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     expected = Counter()
