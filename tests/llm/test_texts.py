@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import keep_known_languages
+from postclusters.llm import katz
 from postclusters.llm.bpe import encode_texts
 from postclusters.llm.katz import WORD_BITS, discounts, fit_katz, score_texts
 from postclusters.llm.language import fit_language, language, training_pieces
@@ -207,6 +208,19 @@ def test_pairs_of_rare_words_count_in_a_large_corpus(spark):
     assert [found[i] for i in range(len(asked))] == pytest.approx(expected)
 
 
+def test_word_pairs_share_rows(spark, monkeypatch):
+    """Pairs are kept in parts, not as a row each, and any number of parts gives the same scores."""
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randint(0, 40)}" for _ in range(30)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    models = [fit_katz(docs)]
+    monkeypatch.setattr(katz, "PART", 200)
+    models.append(fit_katz(docs))
+    assert [m.all_pairs.count() for m in models] == [m.parts for m in models] == [1, 1 + 60 * 31 // 200]
+    one, many = (dict(score_texts(docs, m).select("doc_id", "score").collect()) for m in models)
+    assert len(one) == 60 and many == pytest.approx(one)
+
+
 def test_languages_of_held_out_and_mixed_texts(spark):
     rng = random.Random(1)
     rows = [(i, sentence(lang, 30, rng), lang) for i in range(100) for lang in SYLLABLES]
